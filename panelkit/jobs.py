@@ -1,40 +1,198 @@
 """Runnable jobs: each takes a session and the folder holding the landed tables
-and returns a lazy DataFrame. They compose the plans with default parameters;
-callers needing other parameters use the plan functions directly."""
+and returns a DataFrame over the whole tables. They compose the plans with the
+default parameters; callers needing others use the plan functions directly.
+Jobs that store tables write them under the session's ``spark.checkpoint.dir``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelkit.operators import profiling as prof
+from panelkit.operators.combine import zip_by_position
+from panelkit.operators.positions import materialize
+from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
+from panelkit.operators.regression import least_squares, predict
+from panelkit.operators.shaping import preview
+from panelkit.operators.versions import current_stints
+from panelkit.plans import audits as au
 from panelkit.plans import dataset as ds
 from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
-from panelkit.sources.tables import read_table
+from panelkit.plans import storage as sto
+from panelkit.sources.markup import table_cells
+from panelkit.sources.schemas import ADVANCED_STINTS, BASIC_STINTS, STINT_KEY
+from panelkit.sources.tables import read_seasons, read_table
+from panelkit.functions.text import html_text
+
+# Features whose quartile bins the analysis studies, and the response.
+QUARTILE_FEATURES = ["player_efficiency_rating", "points", "assists", "turnover_percentage", "personal_fouls"]
+RESPONSE = "salary_prop"
+# Scatter relations the analysis studies, as (x, y).
+SCATTER_PAIRS = [
+    ("value_over_replacement_player", "salary_prop"),
+    ("win_shares", "salary_prop"),
+    ("win_shares", "value_over_replacement_player"),
+    ("player_efficiency_rating", "salary_prop"),
+]
+# Predictors of the salary regression.
+REGRESSION_PREDICTORS = [
+    "value_over_replacement_player", "win_shares", "player_efficiency_rating",
+    "points", "assists", "turnover_percentage", "personal_fouls",
+]
+# Rating viewport of the efficiency scatter plot.
+PER_VIEWPORT = (0.0, 30.0)
+REBUILD_SEASON = 2019
+DRAFT_LAST_SEASON = 2019
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _adv(spark, d):
+    return _t(spark, d, "advanced_stints")
+
+
+def _bas(spark, d):
+    return _t(spark, d, "basic_stints")
+
+
+def _pages(spark, d):
+    return _t(spark, d, "salary_pages")
+
+
 # --- statistics -----------------------------------------------------------
 
+def collapse_advanced_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.collapse_advanced(current_stints(_adv(spark, tables_dir)))
+
+
+def collapse_basic_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.collapse_basic(current_stints(_bas(spark, tables_dir)))
+
+
+def collapse_basic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.collapse_basic(current_stints(_bas(spark, tables_dir)), carry="sum")
+
+
 def season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.season_stats(_t(spark, tables_dir, "advanced_stints"), _t(spark, tables_dir, "basic_stints"))
+    return st.season_stats(_adv(spark, tables_dir), _bas(spark, tables_dir))
+
+
+def season_stats_by_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.season_stats(_adv(spark, tables_dir), _bas(spark, tables_dir), key="slug")
+
+
+def feed_join_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.feed_join_losses(_adv(spark, tables_dir), _bas(spark, tables_dir))
 
 
-# --- salaries and caps ------------------------------------------------------
+def stint_minute_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.stint_minute_shares(_adv(spark, tables_dir))
+
+
+def traded_player_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.traded_player_seasons(_bas(spark, tables_dir))
+
+
+def name_age_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The draft join on (name, year, age) of the advanced collapse and the
+    summed box-score collapse, seasons 2011 to 2019."""
+    rng = F.col("year").between(st.FIRST_SEASON, DRAFT_LAST_SEASON)
+    adv = st.collapse_advanced(current_stints(_adv(spark, tables_dir).where(rng)))
+    tot = st.collapse_basic(current_stints(_bas(spark, tables_dir).where(rng)), carry="sum")
+    a, b = adv.alias("a"), tot.alias("b")
+    cond = (F.col("a.name") == F.col("b.name")) & (F.col("a.year") == F.col("b.year")) & (
+        F.col("a.age") == F.col("b.age").cast("double")
+    )
+    rest_a = [c for c in adv.columns if c not in ("name", "year", "age")]
+    rest_b = [c for c in tot.columns if c not in ("name", "year", "age")]
+    return a.join(b, cond).select("a.name", "a.year", "a.age", *[f"a.{c}" for c in rest_a],
+                                  *[f"b.{c}" for c in rest_b])
+
+
+def zip_feeds_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The draft side-by-side of both collapsed feeds by row position."""
+    rng = F.col("year").between(st.FIRST_SEASON, DRAFT_LAST_SEASON)
+    adv = st.collapse_advanced(current_stints(_adv(spark, tables_dir).where(rng))).select(
+        F.col("name").alias("adv_name"), F.col("year").alias("adv_year"), "player_efficiency_rating")
+    bas = st.collapse_basic(current_stints(_bas(spark, tables_dir).where(rng))).select(
+        F.col("name").alias("basic_name"), F.col("year").alias("basic_year"), "points")
+    z = zip_by_position(adv, bas, ["adv_year", "adv_name"], ["basic_year", "basic_name"])
+    return z.select("pos", "adv_name", "adv_year", "player_efficiency_rating", "basic_name", "basic_year", "points")
+
+
+# --- salaries, pages and caps ------------------------------------------------
 
 def salary_table_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sal.salary_table(_t(spark, tables_dir, "salary_pages"))
+    return sal.salary_table(_pages(spark, tables_dir))
 
 
 def cap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sal.cap_table(spark, _t(spark, tables_dir, "cap_history"))
 
 
+def salary_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sal.page_manifest(_pages(spark, tables_dir))
+
+
+def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sal.fetch_page_counts(_pages(spark, tables_dir))
+
+
+def failed_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sal.failed_fetches(_pages(spark, tables_dir))
+
+
+def html_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_cells(_pages(spark, tables_dir), ["page_id"])
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "pages").select("page_id", html_text("html").alias("text"))
+
+
+def unparsed_salary_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.unparsed_salary_amounts(salary_table_from_pages(spark, tables_dir))
+
+
+def ragged_salary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.ragged_salary_rows(sal.salary_rows(_pages(spark, tables_dir)))
+
+
+def duplicate_salary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.duplicate_salary_keys(salary_table_from_pages(spark, tables_dir))
+
+
+def apply_name_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.apply_name_fix(salary_table_from_pages(spark, tables_dir))
+
+
+def name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.name_keys(_bas(spark, tables_dir), _adv(spark, tables_dir), salary_table_from_pages(spark, tables_dir))
+
+
+def namesake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.namesake_audit(_bas(spark, tables_dir))
+
+
+def combined_totals_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.combined_totals_mismatch(_bas(spark, tables_dir))
+
+
+def stint_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.stint_version_changes(_bas(spark, tables_dir))
+
+
+def read_season_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_seasons(spark, tables_dir, "basic_stints", st.FIRST_SEASON, st.LAST_SEASON)
+
+
 # --- the flagship dataset ---------------------------------------------------
 
-def _paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+def paid_player_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.paid_player_seasons(
         season_stats(spark, tables_dir), salary_table_from_pages(spark, tables_dir), cap_table(spark, tables_dir)
     )
@@ -46,9 +204,227 @@ def salary_share_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salary_share_by_total_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.salary_share_dataset(
+        season_stats(spark, tables_dir), salary_table_from_pages(spark, tables_dir), cap_table(spark, tables_dir),
+        exposure="minutes_played_total",
+    )
+
+
 def training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.training_split(salary_share_dataset(spark, tables_dir))[0]
 
 
 def holdout_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.training_split(salary_share_dataset(spark, tables_dir))[1]
+
+
+def _stored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset materialised once, for profiles that scan it several times
+    (bounds, means or edges first, then the rows)."""
+    return materialize(salary_share_dataset(spark, tables_dir))
+
+
+def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.training_split(_stored_dataset(spark, tables_dir))[0]
+
+
+def flagship_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return preview(salary_share_dataset(spark, tables_dir), ["year", "name", "team", "salary"], 5)
+
+
+# --- audits of the joins ------------------------------------------------------
+
+def joined_rows_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.joined_rows_per_season(paid_player_seasons(spark, tables_dir))
+
+
+def cap_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.cap_lookup_misses(paid_player_seasons(spark, tables_dir))
+
+
+def season_stats_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.season_stats_null_counts(season_stats(spark, tables_dir))
+
+
+def unmatched_salary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.unmatched_salary_rows(salary_table_from_pages(spark, tables_dir), season_stats(spark, tables_dir))
+
+
+def unpaid_player_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.unpaid_player_seasons(season_stats(spark, tables_dir), salary_table_from_pages(spark, tables_dir))
+
+
+def season_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per season at each stage, 0 where a stage has none."""
+    adv, bas, pages = _adv(spark, tables_dir), _bas(spark, tables_dir), _pages(spark, tables_dir)
+
+    def per_year(df, name):
+        return df.groupBy("year").agg(F.count(F.lit(1)).alias(name))
+
+    years = bas.select("year").union(adv.select("year")).union(pages.select("year")).distinct()
+    stages = [
+        per_year(current_stints(bas, require_name=False), "stints_basic"),
+        per_year(current_stints(adv, require_name=False), "stints_advanced"),
+        per_year(season_stats(spark, tables_dir), "player_seasons"),
+        per_year(salary_table_from_pages(spark, tables_dir), "salary_rows"),
+        per_year(salary_share_dataset(spark, tables_dir), "flagship_rows"),
+    ]
+    out = years
+    for s in stages:
+        out = out.join(s, "year", "left")
+    names = ["stints_basic", "stints_advanced", "player_seasons", "salary_rows", "flagship_rows"]
+    return out.select("year", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+# --- profiles of the training split ---------------------------------------------
+
+def median_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = _training(spark, tables_dir)
+    med = exact_quantiles(train, ["year"], RESPONSE, [0.5], out_col="median_salary_prop")
+    years = train.select("year").distinct()
+    return years.join(med.select("year", "median_salary_prop"), "year", "left")
+
+
+def approx_median_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = _training(spark, tables_dir)
+    q = approx_quantiles(train, ["year"], RESPONSE, [0.5], out_col="approx_median_salary_prop")
+    return q.select("year", "approx_median_salary_prop")
+
+
+def share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.histogram(_training(spark, tables_dir), RESPONSE, 30)
+
+
+def share_histogram_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.histogram(_training(spark, tables_dir), RESPONSE, 10, groups=["year"])
+
+
+def vorp_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.histogram(_training(spark, tables_dir), "value_over_replacement_player", 30)
+
+
+def win_shares_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.histogram(_training(spark, tables_dir), "win_shares", 30)
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.corr_matrix(_training(spark, tables_dir), ds.NUMERIC_COLUMNS).drop("index_a", "index_b")
+
+
+def correlation_lower_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = prof.corr_matrix(_training(spark, tables_dir), ds.NUMERIC_COLUMNS)
+    return m.where(F.col("index_a") > F.col("index_b")).drop("index_a", "index_b")
+
+
+def feature_quartile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.quartile_counts(_training(spark, tables_dir), QUARTILE_FEATURES)
+
+
+def response_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.response_by_quartile(_training(spark, tables_dir), QUARTILE_FEATURES, RESPONSE)
+
+
+def approx_quartile_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = prof.quartile_edges(_training(spark, tables_dir), QUARTILE_FEATURES, approx_accuracy=10000)
+    pairs = F.array(*[F.struct(F.lit(p).alias("q"), F.col(f"e{i}").alias("edge"))
+                      for i, p in enumerate(prof.QUARTILE_PROBS)])
+    return e.select("feature", F.explode(pairs).alias("_e")).select("feature", "_e.q", "_e.edge")
+
+
+def approx_response_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.response_by_quartile(_training(spark, tables_dir), QUARTILE_FEATURES, RESPONSE,
+                                     approx_accuracy=10000)
+
+
+def per_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.scatter_grid(_training(spark, tables_dir), "year", "player_efficiency_rating", RESPONSE,
+                             20, x_range=PER_VIEWPORT)
+
+
+def vorp_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.scatter_grid(_training(spark, tables_dir), "year", "value_over_replacement_player", RESPONSE, 20)
+
+
+def win_shares_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.scatter_grid(_training(spark, tables_dir), "year", "win_shares", RESPONSE, 20)
+
+
+def win_shares_vorp_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.scatter_grid(_training(spark, tables_dir), "year", "win_shares",
+                             "value_over_replacement_player", 20)
+
+
+def scatter_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.associations(_training(spark, tables_dir), "year", SCATTER_PAIRS)
+
+
+def salary_share_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return least_squares(_training(spark, tables_dir), RESPONSE, REGRESSION_PREDICTORS)
+
+
+def salary_share_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = _stored_dataset(spark, tables_dir)
+    train, hold = ds.training_split(stored)
+    coef = least_squares(train, RESPONSE, REGRESSION_PREDICTORS)
+    complete = None
+    for c in REGRESSION_PREDICTORS:
+        t = F.col(c).isNotNull() & ~F.isnan(c)
+        complete = t if complete is None else complete & t
+    pred = predict(hold.where(complete), coef, REGRESSION_PREDICTORS)
+    return pred.select("name", "year", "team", RESPONSE, "predicted",
+                       (F.col(RESPONSE) - F.col("predicted")).alias("residual"))
+
+
+def holdout_rmse(predictions: DataFrame) -> DataFrame:
+    """Root-mean-square residual over the non-null residuals, one row."""
+    return predictions.agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+                           F.count("residual").alias("n"))
+
+
+# --- stored tables ---------------------------------------------------------------
+
+def upsert_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sto.upsert_latest(spark, _bas(spark, tables_dir), sto.work_path(spark, "basic_stints_current"),
+                             STINT_KEY, [F.col("loaded_at").desc()])
+
+
+def upsert_advanced_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sto.upsert_latest(spark, _adv(spark, tables_dir), sto.work_path(spark, "advanced_stints_current"),
+                             STINT_KEY, [F.col("loaded_at").desc()])
+
+
+def current_salary_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    good = _pages(spark, tables_dir).where(F.col("http_status") == sal.GOOD_STATUS)
+    good = good.select("year", "page_no", "page_id", "url", "fetched_at", "html")
+    return sto.upsert_latest(spark, good, sto.work_path(spark, "salary_pages_current"), sal.PAGE_KEY,
+                             [F.col("fetched_at").desc(), F.col("page_id").desc()])
+
+
+def validate_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, violations = au.validate_stints(_bas(spark, tables_dir))
+    return sto.quarantine(spark, violations, sto.work_path(spark, "basic_stints_quarantine"))
+
+
+def flagship_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = salary_share_dataset(spark, tables_dir)
+    path = sto.work_path(spark, "salary_share_dataset_csv")
+    sto.write_csv(df, path)
+    return sto.read_csv(spark, path, df.schema)
+
+
+def rebuild_flagship_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute one season of the stored dataset and replace only that season.
+    The stored copy is made first if none exists."""
+    path = sto.work_path(spark, "salary_share_dataset")
+    if not sto.path_exists(spark, path):
+        sto.store_dataset(salary_share_dataset(spark, tables_dir), path)
+    season = F.col("year") == REBUILD_SEASON
+    fresh = ds.salary_share_dataset(
+        st.season_stats(_adv(spark, tables_dir).where(season), _bas(spark, tables_dir).where(season)),
+        sal.salary_table(_pages(spark, tables_dir).where(season)),
+        cap_table(spark, tables_dir),
+    )
+    sto.replace_season(fresh, path, REBUILD_SEASON)
+    stored = spark.read.parquet(path).select(*ds.DATASET_COLUMNS)
+    return stored.where(season)

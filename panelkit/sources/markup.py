@@ -62,7 +62,7 @@ def page_count(html: Column | str) -> Column:
     the first ``page-numbers`` element, spaces trimmed. Null when there is no
     such element or the text is not a whole number."""
     clean = strip_skipped_markup(_c(html))
-    inner = F.regexp_extract(clean, F.lit(PAGE_NUMBERS), 2)
+    inner = F.regexp_extract(clean, PAGE_NUMBERS, 2)
     after = F.regexp_replace(strip_tags(inner), r"(?s)^.*of", "")
     digits = F.regexp_replace(after, r"^\s+|\s+$", "")
     return F.when(
