@@ -159,9 +159,7 @@ def decode_entities(s: pd.Series) -> pd.Series:
     return s.map(_unescape)
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def decode_entities_nested(s: pd.Series) -> pd.Series:
-    """:func:`decode_entities` over the cells of every row of a document."""
+def _decode_nested(s: pd.Series) -> pd.Series:
     def one(doc):
         if doc is None:
             return None
@@ -169,6 +167,12 @@ def decode_entities_nested(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+# :func:`decode_entities` over the cells of every row of a document. Marked
+# non-deterministic only so that Catalyst never copies the call into two
+# projections: the result is used twice (header and rows) but computed once.
+decode_entities_nested = F.pandas_udf(_decode_nested, T.ArrayType(T.ArrayType(T.StringType()))).asNondeterministic()
+
+
 def html_text(c: Column | str) -> Column:
     """All text of a fragment: tags removed, then character references decoded."""
     return decode_entities(strip_tags(c))

@@ -22,8 +22,9 @@ from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
 from panelkit.sources.markup import table_cells
-from panelkit.sources.schemas import ADVANCED_STINTS, BASIC_STINTS, STINT_KEY
-from panelkit.sources.tables import read_seasons, read_table
+from panelkit.sources.schemas import BASIC_STINTS, STINT_KEY
+from panelkit.sources.tables import read_seasons, read_table, table_path
+from panelkit.streaming import refresh as rf
 from panelkit.functions.text import html_text
 
 # Features whose quartile bins the analysis studies, and the response.
@@ -428,3 +429,44 @@ def rebuild_flagship_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     sto.replace_season(fresh, path, REBUILD_SEASON)
     stored = spark.read.parquet(path).select(*ds.DATASET_COLUMNS)
     return stored.where(season)
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _stored_or_empty(spark: SparkSession, path: str, columns: list[str], like: DataFrame) -> DataFrame:
+    if sto.path_exists(spark, path):
+        return spark.read.parquet(path).select(*columns)
+    return spark.createDataFrame([], like.schema).select(*columns)
+
+
+def stream_basic_stints_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stint upsert stream over everything landed so far, then return
+    the current-version table it maintains."""
+    root = sto.work_path(spark, "streams/basic_stints_upsert")
+    q = rf.upsert_stream(spark, table_path(tables_dir, "basic_stints"), BASIC_STINTS,
+                         f"{root}/table", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return _stored_or_empty(spark, f"{root}/table", BASIC_STINTS.names, _bas(spark, tables_dir).limit(0))
+
+
+def stream_salary_pages_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the page-extraction stream over every landed fetch, then return the
+    salary rows it maintains."""
+    root = sto.work_path(spark, "streams/salary_pages_extract")
+    q = rf.pages_extract_stream(spark, table_path(tables_dir, "salary_pages"), f"{root}/pages",
+                                f"{root}/rows", f"{root}/_checkpoint")
+    q.awaitTermination()
+    like = salary_table_from_pages(spark, tables_dir).limit(0)
+    return _stored_or_empty(spark, f"{root}/rows", like.columns, like)
+
+
+def stream_salary_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the three refresh streams over everything landed so far, then return
+    the dataset they maintain."""
+    root = sto.work_path(spark, "streams/salary_share_refresh")
+    sources = {n: table_path(tables_dir, n) for n in ("advanced_stints", "basic_stints", "salary_pages")}
+    queries = rf.dataset_refresh_streams(spark, sources, _t(spark, tables_dir, "cap_history"), root)
+    for q in queries:
+        q.awaitTermination()
+    like = salary_share_dataset(spark, tables_dir).limit(0)
+    return _stored_or_empty(spark, f"{root}/dataset", ds.DATASET_COLUMNS, like)

@@ -75,9 +75,12 @@ def _prefix_counts(nkeys: int):
             starts = np.ones(len(pdf), dtype=bool)
             starts[1:] = h[1:] != h[:-1]
             starts[0] = carry_hash is None or h[0] != carry_hash
-            run_id = np.cumsum(starts) - 1
+            # Run 0 may continue the previous batch's group; every later run
+            # starts in this batch.
+            run_id = np.cumsum(starts) - (1 if starts[0] else 0)
             excl = np.cumsum(c) - c
-            before = excl - excl[starts][run_id]
+            run_base = excl[starts] if starts[0] else np.concatenate(([0], excl[starts]))
+            before = excl - run_base[run_id]
             if not starts[0]:
                 before[run_id == 0] += carry
             out = pdf.copy()

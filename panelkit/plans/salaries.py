@@ -31,19 +31,24 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return latest_versions(good, PAGE_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
 
 
-def salary_rows(fetches: DataFrame) -> DataFrame:
-    """All listing rows (headers included) of the current pages, with cell
+def listing_rows(pages: DataFrame) -> DataFrame:
+    """All table rows (headers included) of already-current pages, with cell
     counts: ``year, page_no, row_no, n_cells, n_header, ragged, rk, name_raw,
     team, salary_raw``."""
-    return table_records(current_pages(fetches), PAGE_KEY, SALARY_COLUMNS)
+    return table_records(pages, PAGE_KEY, SALARY_COLUMNS)
 
 
-def salary_table(fetches: DataFrame) -> DataFrame:
-    """Typed salary rows: repeated header rows dropped, ``name`` the listed
+def salary_rows(fetches: DataFrame) -> DataFrame:
+    """:func:`listing_rows` of the current fetch of each page."""
+    return listing_rows(current_pages(fetches))
+
+
+def typed_salaries(rows: DataFrame) -> DataFrame:
+    """Listing rows typed: repeated header rows dropped, ``name`` the listed
     name before its first comma and ``salary`` the parsed amount (null when the
     text is not money). Ragged rows are flagged, not dropped."""
-    rows = drop_header_rows(salary_rows(fetches), "rk", "RK")
-    return rows.select(
+    kept = drop_header_rows(rows, "rk", "RK")
+    return kept.select(
         "year", "page_no", "row_no", "rk", "name_raw",
         strip_after_comma("name_raw").alias("name"),
         "team", "salary_raw",
@@ -52,6 +57,11 @@ def salary_table(fetches: DataFrame) -> DataFrame:
     )
 
 
+def salary_table(fetches: DataFrame) -> DataFrame:
+    """Typed salary rows of the latest good fetch of every page."""
+    return typed_salaries(salary_rows(fetches))
+
+
 def fetch_page_counts(fetches: DataFrame) -> DataFrame:
     """The page count each fetch reports."""
     return fetches.select("page_id", "year", "page_no", page_count("html").alias("page_count"))
