@@ -202,3 +202,77 @@ def validate_stints(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates(["slug", "year", "team", "loaded_at", "rule"])
     )
     return passed, violations
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _audit_sql():
+    from panelkit.plans.dataset import PAID_PLAYER_SEASONS_SQL, name_key_sql
+    from panelkit.plans.salaries import SALARY_TABLE_SQL
+    from panelkit.plans.stats import SEASON_STATS_SQL, _current_sql
+
+    cur_basic = _current_sql("basic_stints", 0, 9999)
+    out = {}
+    out["joined_rows_per_season"] = f"""SELECT year, n, CAST(row_number() OVER (ORDER BY n DESC, year) AS INTEGER) AS rank
+FROM (SELECT year, count(*) AS n FROM ({PAID_PLAYER_SEASONS_SQL}) WHERE year IS NOT NULL GROUP BY year)"""
+    out["cap_lookup_misses"] = f"SELECT year, count(*) AS n FROM ({PAID_PLAYER_SEASONS_SQL}) WHERE cap IS NULL GROUP BY year"
+    pay = f"SELECT *, {name_key_sql('name')} AS key FROM ({SALARY_TABLE_SQL}) WHERE name IS NOT NULL"
+    stats_keys = f"SELECT DISTINCT {name_key_sql('name')} AS key, year FROM ({SEASON_STATS_SQL})"
+    out["unmatched_salary_rows"] = f"""SELECT p.year, p.page_no, p.row_no, p.name, p.key, p.salary FROM ({pay}) p
+WHERE p.year BETWEEN {FIRST_SEASON} AND {LAST_SEASON}
+  AND NOT EXISTS (SELECT 1 FROM ({stats_keys}) s WHERE s.key = p.key AND s.year = p.year)"""
+    out["unpaid_player_seasons"] = f"""SELECT s.name, s.year, {name_key_sql('s.name')} AS key, s.minutes_played
+FROM ({SEASON_STATS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({pay}) p WHERE p.key = {name_key_sql('s.name')} AND p.year = s.year)"""
+    out["duplicate_salary_keys"] = f"""SELECT key, year, count(*) AS n, count(DISTINCT name) AS n_names
+FROM ({pay}) GROUP BY key, year HAVING count(*) >= 2"""
+    out["namesake_audit"] = f"""SELECT {name_key_sql('name')} AS key, year, count(DISTINCT slug) AS n_slugs,
+  count(DISTINCT name) AS n_names FROM ({cur_basic}) GROUP BY 1, year HAVING count(DISTINCT slug) >= 2"""
+    latest = """SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY slug, year, team
+  ORDER BY loaded_at DESC) AS _rn FROM basic_stints) WHERE _rn = 1"""
+    cols = TOTAL_CHECK_COLUMNS
+    sums = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in cols)
+    pairs = ", ".join(f"('{c}', t.{c}, s.{c})" for c in cols)
+    out["combined_totals_mismatch"] = f"""WITH cur AS ({latest}),
+t AS (SELECT * FROM cur WHERE team = 'TOT'),
+s AS (SELECT slug, year, {sums} FROM cur WHERE team <> 'TOT' GROUP BY slug, year),
+long AS (
+  SELECT t.slug, t.year, v.column_name, v.tot_value, v.team_sum
+  FROM t LEFT JOIN s ON t.slug = s.slug AND t.year = s.year,
+  LATERAL (VALUES {pairs}) v(column_name, tot_value, team_sum)
+)
+SELECT * FROM long WHERE tot_value IS DISTINCT FROM team_sum OR tot_value IS NULL OR team_sum IS NULL"""
+    out["stint_version_changes"] = """WITH v AS (
+  SELECT DISTINCT ON (slug, year, team, loaded_at) slug, year, team, loaded_at, minutes_played FROM basic_stints
+)
+SELECT slug, year, team, count(*) AS n_versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+  min(minutes_played) <> max(minutes_played) AS minutes_changed
+FROM v GROUP BY slug, year, team HAVING count(*) >= 2"""
+    made = " OR ".join(f"{m} > {a}" for m, a in MADE_ATTEMPTED)
+    neg = " OR ".join(f"{c} < 0" for c in NON_NEGATIVE)
+    out["validate_basic_stints"] = f"""SELECT DISTINCT slug, year, team, loaded_at, rule FROM (
+  SELECT slug, year, team, loaded_at, 'null_name' AS rule FROM basic_stints WHERE name IS NULL
+  UNION ALL SELECT slug, year, team, loaded_at, 'null_age' FROM basic_stints WHERE age IS NULL
+  UNION ALL SELECT slug, year, team, loaded_at, 'made_gt_attempted' FROM basic_stints WHERE {made}
+  UNION ALL SELECT slug, year, team, loaded_at, 'started_gt_played' FROM basic_stints WHERE games_started > games_played
+  UNION ALL SELECT slug, year, team, loaded_at, 'negative' FROM basic_stints WHERE {neg}
+)"""
+    out["name_keys"] = f"""SELECT name, {name_key_sql('name')} AS name_key FROM (
+  SELECT name FROM basic_stints UNION SELECT name FROM advanced_stints UNION SELECT name FROM ({SALARY_TABLE_SQL})
+) WHERE name IS NOT NULL"""
+    return out
+
+
+AUDIT_SQL = _audit_sql()
+JOINED_ROWS_PER_SEASON_SQL = AUDIT_SQL["joined_rows_per_season"]
+CAP_LOOKUP_MISSES_SQL = AUDIT_SQL["cap_lookup_misses"]
+UNMATCHED_SALARY_ROWS_SQL = AUDIT_SQL["unmatched_salary_rows"]
+UNPAID_PLAYER_SEASONS_SQL = AUDIT_SQL["unpaid_player_seasons"]
+DUPLICATE_SALARY_KEYS_SQL = AUDIT_SQL["duplicate_salary_keys"]
+NAMESAKE_AUDIT_SQL = AUDIT_SQL["namesake_audit"]
+COMBINED_TOTALS_MISMATCH_SQL = AUDIT_SQL["combined_totals_mismatch"]
+STINT_VERSION_CHANGES_SQL = AUDIT_SQL["stint_version_changes"]
+VALIDATE_BASIC_STINTS_SQL = AUDIT_SQL["validate_basic_stints"]
+NAME_KEYS_SQL = AUDIT_SQL["name_keys"]
+CURRENT_BASIC_STINTS_SQL = """SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY slug, year, team
+  ORDER BY loaded_at DESC) AS _rn FROM basic_stints) WHERE _rn = 1"""

@@ -181,3 +181,40 @@ CAP_TABLE_SQL = """WITH lines AS (
   UNION ALL SELECT 2020, 109140000, 9000000000000000002
 )
 SELECT CAST(year AS INTEGER) AS year, CAST(arg_max(cap, pos) AS BIGINT) AS cap FROM lines WHERE year IS NOT NULL GROUP BY year"""
+
+FAILED_PAGE_FETCHES_SQL = f"""WITH m AS (
+  SELECT page_id, year, page_no, http_status, fetched_at, regexp_matches({_SQL_CLEAN}, '(?i)<tr\\b') AS has_table
+  FROM salary_pages
+), good AS (
+  SELECT year, page_no, max(fetched_at) AS good_at FROM m WHERE http_status = 200 AND has_table GROUP BY year, page_no
+)
+SELECT m.page_id, m.year, m.page_no, m.http_status,
+  CASE WHEN m.http_status <> 200 THEN 'status' ELSE 'no_table' END AS reason,
+  coalesce(good.good_at > m.fetched_at, false) AS recovered
+FROM m LEFT JOIN good USING (year, page_no)
+WHERE m.http_status <> 200 OR NOT m.has_table"""
+
+_SQL_PAGE_COUNT = (
+    "TRY_CAST(trim(regexp_replace(regexp_replace(regexp_extract(" + _SQL_CLEAN + ", "
+    "'(?is)<[a-z][a-z0-9]*[^>]*\\sclass\\s*=\\s*\"(?:[^\"]*\\s)?page-numbers(?:\\s[^\"]*)?\"[^>]*>(.*?)</div', 1), "
+    "'<[^>]*>', '', 'g'), '(?s)^.*of', '')) AS INTEGER)"
+)
+
+PAGE_COUNTS_SQL = f"SELECT page_id, year, page_no, {_SQL_PAGE_COUNT} AS page_count FROM salary_pages"
+
+SALARY_PAGE_MANIFEST_SQL = f"""WITH first AS (
+  SELECT year, url, {_SQL_PAGE_COUNT} AS n FROM ({CURRENT_PAGES_SQL}) WHERE page_no = 1
+), pages AS (
+  SELECT year, url, CAST(unnest(range(1, n + 1)) AS INTEGER) AS page_no FROM first WHERE n >= 1
+), good AS (SELECT DISTINCT year, page_no FROM salary_pages WHERE http_status = 200)
+SELECT p.year, p.page_no,
+  CASE WHEN p.page_no = 1 THEN p.url ELSE p.url || 'page/' || CAST(p.page_no AS VARCHAR) END AS url,
+  good.year IS NOT NULL AS fetched
+FROM pages p LEFT JOIN good ON p.year = good.year AND p.page_no = good.page_no"""
+
+CURRENT_SALARY_PAGES_SQL = f"SELECT year, page_no, page_id, url, fetched_at, html FROM ({CURRENT_PAGES_SQL})"
+
+RAGGED_SALARY_ROWS_SQL = f"""SELECT year, page_no, row_no, n_cells, n_header FROM ({SALARY_ROWS_SQL})
+WHERE rk IS DISTINCT FROM 'RK' AND n_cells <> n_header"""
+
+UNPARSED_SALARY_AMOUNTS_SQL = f"SELECT year, page_no, row_no, name, salary_raw FROM ({SALARY_TABLE_SQL}) WHERE salary IS NULL"

@@ -138,3 +138,43 @@ SELECT * FROM adv JOIN bas USING ({key}, year)"""
 
 SEASON_STATS_SQL = _season_stats_sql("name")
 SEASON_STATS_BY_SLUG_SQL = _season_stats_sql("slug")
+
+
+def _collapse_sql(table: str, body: str, first: int | None = None, last: int | None = None) -> str:
+    cur = _current_sql(table, first or 0, last or 9999)
+    return f"WITH cur AS ({cur}) {body}"
+
+
+_W = "minutes_played"
+COLLAPSE_ADVANCED_SEASONS_SQL = _collapse_sql("advanced_stints", f"""SELECT name, year, avg(age) AS age,
+  CAST(sum({_W}) AS DOUBLE) AS minutes_played_total,
+  coalesce(CAST(sum({_W} * {_W}) AS DOUBLE) / nullif(CAST(sum({_W}) AS DOUBLE) * CAST(sum({_W}) AS DOUBLE), 0), 0.0) AS proportion,
+  {", ".join(f"coalesce(sum({c} * {_W}) / nullif(sum({_W}), 0), 0.0) AS {c}" for c in ADVANCED_MEASURE_COLUMNS)}
+FROM cur GROUP BY name, year""")
+
+_RATES_SQL = ", ".join(
+    f"(CAST(sum({c}) AS DOUBLE) / nullif(CAST(sum({_W}) AS DOUBLE), 0)) * 48 AS {c}" for c in BASIC_COUNT_COLUMNS
+)
+COLLAPSE_BASIC_SEASONS_SQL = _collapse_sql("basic_stints", f"""SELECT name, year, {_RATES_SQL},
+  avg(age) AS age, avg(minutes_played) AS minutes_played, avg(games_played) AS games_played,
+  avg(games_started) AS games_started
+FROM cur GROUP BY name, year""")
+COLLAPSE_BASIC_TOTALS_SQL = _collapse_sql("basic_stints", f"""SELECT name, year, {_RATES_SQL},
+  CAST(coalesce(sum(age), 0) AS BIGINT) AS age, CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS minutes_played,
+  CAST(coalesce(sum(games_played), 0) AS BIGINT) AS games_played,
+  CAST(coalesce(sum(games_started), 0) AS BIGINT) AS games_started
+FROM cur GROUP BY name, year""")
+
+FEED_JOIN_LOSSES_SQL = f"""WITH a AS (SELECT DISTINCT name, year FROM ({_current_sql('advanced_stints', FIRST_SEASON, LAST_SEASON)})),
+b AS (SELECT DISTINCT name, year FROM ({_current_sql('basic_stints', FIRST_SEASON, LAST_SEASON)}))
+SELECT name, year, 'advanced' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL SELECT name, year, 'basic' AS side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
+
+TRADED_PLAYER_SEASONS_SQL = f"""SELECT name, year, count(*) AS n_stints
+FROM ({_current_sql('basic_stints', 0, 9999)}) GROUP BY name, year HAVING count(*) >= 2"""
+
+STINT_MINUTE_SHARES_SQL = f"""WITH cur AS ({_current_sql('advanced_stints', 0, 9999)})
+SELECT slug, name, year, team, minutes_played,
+  sum(minutes_played) OVER (PARTITION BY name, year) AS minutes_played_total,
+  CAST(minutes_played AS DOUBLE) / nullif(CAST(sum(minutes_played) OVER (PARTITION BY name, year) AS DOUBLE), 0) AS proportion
+FROM cur"""

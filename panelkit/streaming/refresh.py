@@ -25,8 +25,15 @@ from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
 from panelkit.sources.schemas import ADVANCED_STINTS, BASIC_STINTS, SALARY_PAGES, STINT_KEY
 
-LATEST_LOAD = [F.col("loaded_at").desc()]
-LATEST_FETCH = [F.col("fetched_at").desc(), F.col("page_id").desc()]
+
+
+def latest_load() -> list[Column]:
+    return [F.col("loaded_at").desc()]
+
+
+def latest_fetch() -> list[Column]:
+    return [F.col("fetched_at").desc(), F.col("page_id").desc()]
+
 CURRENT_PAGE_COLUMNS = ["year", "page_no", "page_id", "url", "fetched_at", "html"]
 
 
@@ -63,14 +70,14 @@ def upsert_stream(
     table: str,
     checkpoint: str,
     keys: Sequence[str] = STINT_KEY,
-    order_by: Sequence[Column] = LATEST_LOAD,
+    order_by: Sequence[Column] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` the current version of every key of the feed at ``source``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sto.upsert_latest(batch.sparkSession, batch, table, keys, order_by)
+        sto.upsert_latest(batch.sparkSession, batch, table, keys, order_by or latest_load())
 
     stream = stream_source(spark, source, schema, max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now)
@@ -103,7 +110,7 @@ def pages_extract_stream(
         seasons = _seasons(good)
         if not seasons:
             return
-        pages = sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, LATEST_FETCH)
+        pages = sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, latest_fetch())
         rows = sal.typed_salaries(sal.listing_rows(pages.where(F.col("year").isin(seasons))))
         for season in seasons:
             sto.replace_season(rows, rows_table, season)
@@ -156,7 +163,7 @@ def dataset_refresh_streams(
             if not seasons:
                 return
             with lock:
-                sto.upsert_latest(s, batch, path, STINT_KEY, LATEST_LOAD)
+                sto.upsert_latest(s, batch, path, STINT_KEY, latest_load())
                 recompute(s, seasons)
 
         return handle
@@ -168,7 +175,7 @@ def dataset_refresh_streams(
         if not seasons:
             return
         with lock:
-            sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, LATEST_FETCH)
+            sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, latest_fetch())
             recompute(s, seasons)
 
     queries = []
