@@ -97,11 +97,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, the parser hands an unquoted empty field over as this marker and a
+# quoted empty field as "", so that only the first becomes null. (A field whose
+# whole text is this control character would also read as null.)
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with declared types. Quoted fields may hold commas,
     quotes and line breaks; an empty unquoted field is null and ``""`` is an
     empty string."""
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true")
+    opts = dict(CSV_OPTIONS, nullValue=_READ_NULL, emptyValue="", multiLine="true")
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
@@ -132,7 +138,7 @@ CAP_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["Year"
 def read_cap_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """The cap history in its source form (quoted amounts with commas, CRLF
     line ends, possibly no final newline), with each row's line number."""
-    opts = dict(CSV_OPTIONS, emptyValue="")
+    opts = dict(CSV_OPTIONS, nullValue=_READ_NULL, emptyValue="")
     raw = spark.read.schema(CAP_CSV_SCHEMA).options(**opts).csv(path)
     return with_line_numbers(raw)
 
