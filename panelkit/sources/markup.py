@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.text import (
     TAG,
     coerce_int,
-    decode_entities_nested,
+    decode_table_rows,
     strip_skipped_markup,
     strip_tags,
 )
@@ -42,14 +42,15 @@ def _c(c):
 
 
 def document_rows(html: Column | str) -> Column:
-    """``array<array<string>>``: the text of every cell of every ``tr`` of the
-    document, rows in document order across all its tables. Cell text has tags
-    removed and character references decoded, and is not trimmed."""
+    """``array<struct<header, cells>>``: for every ``tr`` of the document, in
+    document order across all its tables, the text of its cells and of the
+    first row's cells. Cell text has tags removed and character references
+    decoded, and is not trimmed."""
     clean = strip_skipped_markup(_c(html))
     rows = F.regexp_extract_all(clean, F.lit(ROW), 1)
     cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(CELL), 1))
     texts = F.transform(cells, lambda r: F.transform(r, lambda v: F.regexp_replace(v, TAG, "")))
-    return decode_entities_nested(texts)
+    return decode_table_rows(texts)
 
 
 def has_table_row(html: Column | str) -> Column:
@@ -74,8 +75,8 @@ def table_cells(pages: DataFrame, keys: list[str], html_col: str = "html") -> Da
     """One row per cell of every document: ``keys``, ``row_idx``, ``col_idx``,
     ``header`` (the cell at ``col_idx`` in row 0, null if row 0 is shorter),
     ``value`` and ``value_int`` (whole numbers only, never in column 0)."""
-    rows = pages.select(*keys, document_rows(html_col).alias("_rows"))
-    rows = rows.select(*keys, F.get("_rows", 0).alias("_header"), F.posexplode("_rows").alias("row_idx", "_cells"))
+    rows = pages.select(*keys, F.posexplode(document_rows(html_col)).alias("row_idx", "_r"))
+    rows = rows.select(*keys, "row_idx", F.col("_r.header").alias("_header"), F.col("_r.cells").alias("_cells"))
     cells = rows.select(
         *keys, "row_idx", "_header", F.posexplode("_cells").alias("col_idx", "value")
     )
@@ -100,8 +101,8 @@ def table_records(
     and extra cells are ignored; both set ``ragged``. Output: ``keys``,
     ``row_no`` (the ``tr`` position in the document, 0 being the header),
     ``n_cells``, ``n_header``, ``ragged`` and one string column per mapping."""
-    rows = pages.select(*keys, document_rows(html_col).alias("_rows"))
-    rows = rows.select(*keys, F.get("_rows", 0).alias("_header"), F.posexplode("_rows").alias("row_no", "_cells"))
+    rows = pages.select(*keys, F.posexplode(document_rows(html_col)).alias("row_no", "_r"))
+    rows = rows.select(*keys, "row_no", F.col("_r.header").alias("_header"), F.col("_r.cells").alias("_cells"))
     picked = {}
     for header_text, out_name in columns.items():
         pos = F.array_position(F.reverse("_header"), F.lit(header_text))
