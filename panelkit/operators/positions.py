@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,15 +16,23 @@ _LOCAL_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint directory and read it back.
-
-    Used where later steps must all see the same physical partitioning (for
-    example a sampled range partitioning), and to cut long lineages. The
-    directory is the cluster's shared ``spark.checkpoint.dir``; a session
-    without one is refused rather than given a machine-local folder."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
+    """Write ``df`` once as a Parquet table in the session's checkpoint
+    directory and read it back.
+
+    Used where later steps read the same rows several times (bounds first,
+    then the rows), where their values must not be recomputed (row ids,
+    task-local counts), and to cut long lineages. The folder is new for every
+    call and lies under the cluster's shared ``spark.checkpoint.dir``; a
+    session without one is refused rather than given a machine-local folder.
+    Unlike ``DataFrame.checkpoint``, the input is computed once, and later
+    reads prune columns and push filters into the scan."""
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def with_row_positions(df: DataFrame, order_by: Sequence[Column | str], pos_col: str = "pos") -> DataFrame:

@@ -131,20 +131,24 @@ def scatter_grid(
     )
     if x_range is not None:
         rows = rows.where(F.col("_x").between(float(x_range[0]), float(x_range[1])))
+    # Each axis's bounds are one scalar subquery, attached once as a struct
+    # column so that the many references below read a column, not a subquery.
     yb = _bounds(rows.select(F.col("_y").alias("_v")), [], "_v")
+    rows = rows.withColumn("_yb", yb.select(F.struct("_lo", "_hi")).scalar())
     if x_range is None:
         xb = _bounds(rows.select(F.col("_x").alias("_v")), [], "_v")
-        xs = xb.select(F.struct("_lo", "_hi")).scalar()
-        xlo, xhi = xs["_lo"], xs["_hi"]
+        rows = rows.withColumn("_xb", xb.select(F.struct("_lo", "_hi")).scalar())
     else:
-        xlo, xhi = F.lit(float(x_range[0])), F.lit(float(x_range[1]))
-    ys = yb.select(F.struct("_lo", "_hi")).scalar()
-    ylo, yhi = ys["_lo"], ys["_hi"]
+        rows = rows.withColumn("_xb", F.struct(F.lit(float(x_range[0])).alias("_lo"),
+                                                F.lit(float(x_range[1])).alias("_hi")))
+    xlo, xhi, ylo, yhi = (F.col(f"{a}.{b}") for a in ("_xb", "_yb") for b in ("_lo", "_hi"))
     cells = rows.select(
-        facet,
+        facet, "_xb", "_yb",
         bin_index(F.col("_x"), xlo, xhi, bins).alias("x_bin"),
         bin_index(F.col("_y"), ylo, yhi, bins).alias("y_bin"),
-    ).groupBy(facet, "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count"))
+    ).groupBy(facet, "x_bin", "y_bin").agg(
+        F.count(F.lit(1)).alias("count"), F.first("_xb").alias("_xb"), F.first("_yb").alias("_yb")
+    )
     return cells.select(
         facet,
         F.col("x_bin").cast("int").alias("x_bin"),
@@ -347,6 +351,9 @@ def _pair_moments(k: int):
             "syy": syy.ravel(), "sxy": sxy.ravel(),
             "minx": np.where(np.isfinite(mnx), mnx, np.nan).ravel(),
             "maxx": np.where(np.isfinite(mxx), mxx, np.nan).ravel(),
+            # The y extremes of pair (i, j) are the x extremes of pair (j, i).
+            "miny": np.where(np.isfinite(mnx.T), mnx.T, np.nan).ravel(),
+            "maxy": np.where(np.isfinite(mxx.T), mxx.T, np.nan).ravel(),
         })
 
     return run
@@ -354,7 +361,7 @@ def _pair_moments(k: int):
 
 _MOMENTS = T.StructType([
     T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("n", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in ["sx", "sy", "sxx", "syy", "sxy", "minx", "maxx"]],
+    *[T.StructField(c, T.DoubleType()) for c in ["sx", "sy", "sxx", "syy", "sxy", "minx", "maxx", "miny", "maxy"]],
 ])
 
 
@@ -370,16 +377,15 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     k = len(cols)
     named = df.select(*[_finite(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)])
     means = named.select(F.struct(*[F.avg(f"_c{i}").alias(f"_c{i}") for i in range(k)])).scalar()
-    centred = named.select(*[(F.col(f"_c{i}") - means[f"_c{i}"]).alias(f"_c{i}") for i in range(k)])
+    centred = named.withColumn("_m", means).select(
+        *[(F.col(f"_c{i}") - F.col(f"_m._c{i}")).alias(f"_c{i}") for i in range(k)]
+    )
     parts = centred.mapInPandas(_pair_moments(k), _MOMENTS)
     m = parts.groupBy("i", "j").agg(
         F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ["sx", "sy", "sxx", "syy", "sxy"]],
         F.min("minx").alias("minx"), F.max("maxx").alias("maxx"),
+        F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
     )
-    t = m.alias("t")
-    tr = m.select(F.col("i").alias("_j"), F.col("j").alias("_i"), F.col("minx").alias("miny"),
-                  F.col("maxx").alias("maxy")).alias("r")
-    m2 = t.join(tr, (F.col("t.i") == F.col("r._i")) & (F.col("t.j") == F.col("r._j")))
     n = F.col("n").cast("double")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
@@ -387,7 +393,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ok = (F.col("n") >= 2) & (F.col("minx") < F.col("maxx")) & (F.col("miny") < F.col("maxy"))
     raw = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(cxy / F.sqrt(vx * vy))
     names = F.array(*[F.lit(c) for c in cols])
-    return m2.select(
+    return m.select(
         F.get(names, F.col("i")).alias("col_a"),
         F.get(names, F.col("j")).alias("col_b"),
         F.col("n").cast("long").alias("n"),

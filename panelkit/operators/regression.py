@@ -59,18 +59,20 @@ def least_squares(df: DataFrame, response: str, predictors: Sequence[str]) -> Da
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(
         F.greatest(*[F.isnan(c) | F.col(c).isNull() for c in cols]) == F.lit(False)
     )
-    means = rows.select(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar()
-    centred = rows.select(*[(F.col(c) - means[c]).alias(c) for c in cols])
+    # The means are one scalar subquery, attached once as a struct column.
+    rows = rows.withColumn("_m", rows.select(F.struct(*[F.avg(c).alias(c) for c in cols])).scalar())
+    centred = rows.select("_m", *[(F.col(c) - F.col(f"_m.{c}")).alias(c) for c in cols])
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for a in range(len(predictors)):
         for b in range(a, len(predictors)):
             aggs.append(F.sum(F.col(predictors[a]) * F.col(predictors[b])).alias(f"xx_{a}_{b}"))
         aggs.append(F.sum(F.col(predictors[a]) * F.col(response)).alias(f"xy_{a}"))
+    aggs.append(F.first("_m").alias("_m"))
     sums = centred.agg(*aggs).select(
         "*",
-        means[response].alias("m_y"),
-        *[means[c].alias(f"m_{i}") for i, c in enumerate(predictors)],
-    )
+        F.col(f"_m.{response}").alias("m_y"),
+        *[F.col(f"_m.{c}").alias(f"m_{i}") for i, c in enumerate(predictors)],
+    ).drop("_m")
     return sums.coalesce(1).mapInPandas(_solve(predictors), COEFFICIENTS)
 
 
@@ -84,7 +86,8 @@ def predict(df: DataFrame, coefficients: DataFrame, predictors: Sequence[str], a
             F.map_from_entries(F.collect_list(F.struct("term", "coefficient"))), t
         )).alias("c")
     ).scalar()
-    pred = coef[0]
+    c0 = F.col("_coef")
+    pred = c0[0]
     for i, c in enumerate(predictors):
-        pred = pred + coef[i + 1] * F.col(c)
-    return df.withColumn(alias, pred)
+        pred = pred + c0[i + 1] * F.col(c)
+    return df.withColumn("_coef", coef).withColumn(alias, pred).drop("_coef")
