@@ -21,6 +21,7 @@ from panelkit.plans import dataset as ds
 from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
+from panelkit.plans import teams as tm
 from panelkit.sources.markup import table_cells
 from panelkit.sources.schemas import BASIC_STINTS, STINT_KEY
 from panelkit.sources.tables import read_seasons, read_table, table_path
@@ -378,9 +379,27 @@ def salary_share_holdout_predictions(spark: SparkSession, tables_dir: str) -> Da
 
 
 def holdout_rmse(predictions: DataFrame) -> DataFrame:
-    """Root-mean-square residual over the non-null residuals, one row."""
-    return predictions.agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
-                           F.count("residual").alias("n"))
+    """Root-mean-square and mean absolute residual over the non-null
+    residuals, with their count: one row, from one partial aggregate."""
+    r = F.col("residual")
+    return predictions.agg(
+        F.sqrt(F.avg(r * r)).alias("rmse"),
+        F.avg(F.abs(r)).alias("mae"),
+        F.count(r).alias("n"),
+    )
+
+
+def salary_share_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the regression fitted on the training seasons predicts the
+    held-out season: root-mean-square and mean absolute error of the share of
+    the cap."""
+    return holdout_rmse(salary_share_holdout_predictions(spark, tables_dir))
+
+
+def team_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and season of the flagship dataset: players, payroll, payroll
+    as a share of the cap and the median player share."""
+    return tm.team_share_by_season(salary_share_dataset(spark, tables_dir))
 
 
 # --- stored tables ---------------------------------------------------------------

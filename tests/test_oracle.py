@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 
 from conftest import data_dir, duck
 from panelkit import jobs
-from panelkit.plans import audits, dataset, profiles_sql, salaries, stats
+from panelkit.plans import audits, dataset, profiles_sql, salaries, stats, teams
 
 CASES = {
     "season_stats": stats.SEASON_STATS_SQL,
@@ -59,6 +60,7 @@ CASES = {
     "win_shares_share_scatter_grid": profiles_sql.WIN_SHARES_SHARE_SCATTER_GRID_SQL,
     "win_shares_vorp_scatter_grid": profiles_sql.WIN_SHARES_VORP_SCATTER_GRID_SQL,
     "flagship_preview": profiles_sql.FLAGSHIP_PREVIEW_SQL,
+    "team_share_by_season": teams.TEAM_SHARE_BY_SEASON_SQL,
 }
 
 
@@ -98,3 +100,20 @@ def test_job_matches_sql(spark, oracle_sf001, name):
     cur = oracle_sf001.execute(CASES[name])
     assert [d[0] for d in cur.description] == df.columns
     assert_same_rows(got, cur.fetchall())
+
+
+@pytest.fixture(scope="module")
+def oracle_odd():
+    if not os.path.isdir(data_dir("odd")):
+        pytest.skip("no odd tables beside the scales")
+    return duck("odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_tables(spark, oracle_odd, name):
+    """The same comparison over a small copy of the tables with nulls,
+    repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, data_dir("odd"))
+    cur = oracle_odd.execute(CASES[name])
+    assert [d[0] for d in cur.description] == df.columns
+    assert_same_rows([tuple(r) for r in df.collect()], cur.fetchall())
