@@ -1,8 +1,8 @@
 """Salary listings from stored page fetches, and the yearly salary cap.
 
-Pages are parsed where they lie: selecting the current fetch is one shuffle on
-(year, page_no) and everything after it is a projection and an explode, so the
-parse scales with the number of executors.
+Pages are parsed where they lie: the current fetch of each page is chosen from
+the fetch metadata alone, and everything after it is a projection and an
+explode, so the parse scales with the number of executors.
 """
 
 from __future__ import annotations
@@ -26,9 +26,21 @@ LATER_CAPS = [(2019, 101869000), (2020, 109140000)]
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
-    """The latest good fetch of each listing page; failed fetches never win."""
+    """The latest good fetch of each listing page (ties on ``fetched_at`` go to
+    the larger ``page_id``); failed fetches never win.
+
+    The winner of each page is chosen from the light columns alone (a
+    partial top-1 per map task, one small row per page), and the fetches are then semi-joined
+    to the winners on ``page_id``, which is unique per fetch. The documents
+    themselves are never shuffled to pick a version: AQE broadcasts the
+    winners when they are small and shuffle-joins them otherwise."""
     good = fetches.where(F.col("http_status") == GOOD_STATUS)
-    return latest_versions(good, PAGE_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    meta = good.select(*PAGE_KEY, "fetched_at", "page_id")
+    winners = latest_versions(meta, PAGE_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    # Joining on the season as well lets a season filter on the result reach
+    # both scans.
+    keys = ["year", "page_id"]
+    return good.join(winners.select(*keys), keys, "left_semi").select(*fetches.columns)
 
 
 def listing_rows(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 
 import pytest
 
@@ -103,10 +104,15 @@ def test_job_matches_sql(spark, oracle_sf001, name):
 
 
 @pytest.fixture(scope="module")
-def oracle_odd():
+def oracle_odd(spark):
+    """DuckDB over the odd tables. Jobs that keep stored tables (upserts)
+    merge into what earlier runs stored, so these comparisons get a fresh
+    checkpoint folder of their own."""
     if not os.path.isdir(data_dir("odd")):
         pytest.skip("no odd tables beside the scales")
-    return duck("odd")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelkit-test-odd-ckpt-"))
+    yield duck("odd")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelkit-test-ckpt-"))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -20,10 +20,17 @@ def test_dataset_plan(spark):
     p = plan(jobs.salary_share_dataset(spark, data_dir("sf0.01")))
     # Season range and the combined-totals filter reach both stint scans.
     assert p.count("GreaterThanOrEqual(year,2011)") == 3 and "Not(EqualTo(team,TOT))" in p
-    # Only good fetches of those seasons are read, and the page parse is one
-    # Arrow-batched Python step.
-    assert "EqualTo(http_status,200), GreaterThanOrEqual(year,2011)" in p
+    # Only good fetches of those seasons have their documents read, and the
+    # page parse is one Arrow-batched Python step.
+    lines = p.splitlines()
+    html_scans = [i for i, line in enumerate(lines) if line.startswith("ReadSchema:") and "html:string" in line]
+    assert len(html_scans) == 1
+    pushed = lines[html_scans[0] - 1]
+    assert "EqualTo(http_status,200)" in pushed and "GreaterThanOrEqual(year,2011)" in pushed
     assert p.count("ArrowEvalPython (") == 1 and "BatchEvalPython" not in p
+    # The current fetch of each page is picked from the fetch metadata and
+    # the documents are semi-joined to it, not shuffled to pick a version.
+    assert "Join type: LeftSemi" in p
     # Version selection drops repeats before the shuffle.
     assert "WindowGroupLimit" in p and "Partial" in p
     # The cap table (one row per season) is broadcast.
