@@ -239,8 +239,9 @@ def box_stats(df: DataFrame, groups: Sequence[str], col: str, whis: float = 1.5,
     )
     iqr = F.col("q3") - F.col("q1")
     wide = wide.withColumns({"_lo_fence": F.col("q1") - whis * iqr, "_hi_fence": F.col("q3") + whis * iqr})
-    # One row per group: small enough to broadcast to every task.
-    joined = vals.join(F.broadcast(wide), groups, "inner")
+    # One row per group. Its size depends on the caller's groups, so AQE
+    # chooses from the measured size: a broadcast when small, else a shuffle.
+    joined = vals.join(wide, groups, "inner")
     y = F.col("_y")
     tails = joined.groupBy(*groups).agg(
         F.min(F.when(y >= F.col("_lo_fence"), y)).alias("_wlo"),

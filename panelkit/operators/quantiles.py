@@ -13,7 +13,7 @@ of all rows. :func:`exact_quantiles` instead:
 4. materialises that once, so every later step sees the same partitions;
 5. derives each partition's offset within its group from a table with one row
    per (partition, group) and finds the values at the ranks the interpolation
-   needs with a broadcast lookup of a (group x probability)-sized table.
+   needs with a lookup of a (group x probability)-sized table.
 
 The interpolation is linear at position ``p * (n - 1)`` of the sorted values,
 written as NumPy does it, so results equal ``numpy.quantile`` and
@@ -144,9 +144,11 @@ def exact_quantiles(
         *[F.col(f"r.{g}").alias(g) for g in groups], F.col(f"r.{p_col}").alias(p_col),
         "r._n", "r._pos", "r._which", "s._part", (F.col("r._r") - F.col("s._off")).alias("_local"),
     )
-    # The value at that rank: an equi-join on the partition against a
-    # broadcast table of (groups x probabilities x 2) rows.
-    v, lo = values.alias("v"), F.broadcast(located).alias("l")
+    # The value at that rank: an equi-join on the partition against a table
+    # of (groups x probabilities x 2) rows, which AQE broadcasts when its
+    # measured size is small. Otherwise both sides shuffle on the partition
+    # number, and the range partitioning has already balanced the values.
+    v, lo = values.alias("v"), located.alias("l")
     at = (F.col("v._before") <= F.col("l._local")) & (F.col("l._local") < F.col("v._before") + F.col("v._c"))
     cond = _and(F.col("v._part") == F.col("l._part"), _null_safe_on("v", "l", groups), at)
     found = v.join(lo, cond).select(

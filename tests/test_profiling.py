@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators import profiling as prof
-from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
+from panelkit.operators.quantiles import approx_quantiles, exact_quantiles, ranked_values
 from panelkit.operators.regression import least_squares, predict
 
 
@@ -34,6 +34,27 @@ def test_exact_quantiles_match_numpy(spark):
         assert r["quantile"] == np.quantile(vals, r.p)
 
 
+def test_hot_group_is_spread_over_tasks(spark):
+    """A group holding almost every row, with many distinct values, is split
+    across range partitions and its quantiles stay exact."""
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(0, 1, 20050), 4).tolist()
+    g = ["hot"] * 20000 + ["cold"] * 50
+    df = spark.createDataFrame(list(zip(g, x)), "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _, slices = ranked_values(df, ["g"], "x")
+        hot_parts = slices.where(F.col("g") == "hot").count()
+        got = exact_quantiles(df, ["g"], "x", probs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_parts > 1
+    pdf = pd.DataFrame({"g": g, "x": x})
+    for r in got:
+        assert r["quantile"] == np.quantile(pdf[pdf.g == r.g].x.to_numpy(), r.p)
+
+
 def test_median_even_count_and_empty_group(spark):
     df = spark.createDataFrame([("y", 1.0), ("y", 2.0), ("y", 3.0), ("y", 10.0), ("z", None)], "g string, x double")
     got = {r.g: r["quantile"] for r in exact_quantiles(df, ["g"], "x", [0.5]).collect()}
