@@ -75,3 +75,17 @@ def group_share(
     return out.withColumn(
         share_alias, F.try_divide(F.col(col).cast("double"), F.col(total_alias).cast("double"))
     )
+
+
+def weighted_mean(df: DataFrame, keys: Sequence[str], weight: str, cols: Sequence[str]) -> DataFrame:
+    """One row per key: the ``weight``-weighted mean of each of ``cols``
+    (see :func:`weighted_means`), from one partial aggregate."""
+    return df.groupBy(*keys).agg(*weighted_means(cols, weight))
+
+
+def group_total(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Each row with its group's total of ``col`` repeated on it (an aggregate
+    joined back on the keys, so a hot group is never sorted in one task)."""
+    alias = alias or f"{col}_total"
+    totals = df.groupBy(*keys).agg(F.sum(col).alias(alias))
+    return df.join(totals, list(keys), "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.functions.text import normalize_name
 from panelkit.operators.positions import with_row_positions
 
 
@@ -87,3 +88,27 @@ def zip_by_position(
     lp = with_row_positions(left, left_order, pos_col)
     rp = with_row_positions(right, right_order, pos_col)
     return lp.join(rp, pos_col, "full")
+
+
+def join_on_normalized_key(
+    left: DataFrame,
+    right: DataFrame,
+    name: str = "name",
+    on: Sequence[str] = ("year",),
+    key: str = "key",
+) -> DataFrame:
+    """Inner equi-join on the normalised form of ``name`` plus ``on``. A key
+    listed twice on one side multiplies rows, as an equi-join does. The left
+    side keeps its ``name``; the right side's ``name`` is dropped. AQE picks
+    the join strategy from the measured sizes."""
+    lk = left.withColumn(key, normalize_name(name))
+    rk = right.withColumn(key, normalize_name(name)).drop(name)
+    return lk.join(rk, [key, *on], "inner")
+
+
+def join_on_name_age(left: DataFrame, right: DataFrame, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """The suffixing join on name and season with age as an extra key; ages
+    are compared as doubles, so a mean age of 25.0 matches a count of 25."""
+    lr = left.withColumn("age", F.col("age").cast("double"))
+    rr = right.withColumn("age", F.col("age").cast("double"))
+    return join_with_suffixes(lr, rr, ["name", "year", "age"], suffixes)

@@ -57,3 +57,26 @@ def with_row_positions(df: DataFrame, order_by: Sequence[Column | str], pos_col:
     local = F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     out = stored.join(F.broadcast(offsets), "_part")
     return out.select(*df.columns, (F.col("_offset") + local).alias(pos_col))
+
+
+def row_ordinal(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
+                pos_col: str = "ordinal") -> DataFrame:
+    """Zero-based row position within each ``partition_by`` group in
+    ``order_by`` order (give a unique order for a deterministic result).
+
+    Rather than a window, which sorts each group inside one task, the rows are
+    numbered across the whole table sorted by (group, order) and each group's
+    first position, one partial aggregate, is subtracted; a group holding a
+    third of the rows is still spread over many tasks."""
+    keys = list(partition_by)
+    ranked = with_row_positions(df, [*keys, *order_by], "_gpos")
+    if not keys:
+        return ranked.withColumnRenamed("_gpos", pos_col)
+    first = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_first"))
+    r, f = ranked.alias("r"), first.alias("f")
+    cond = None
+    for k in keys:
+        c = F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}"))
+        cond = c if cond is None else cond & c
+    out = r.join(f, cond, "inner")
+    return out.select(*[F.col(f"r.{c}") for c in df.columns], (F.col("_gpos") - F.col("_first")).alias(pos_col))

@@ -401,3 +401,56 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw))).alias("corr"),
         F.col("i").alias("index_a"), F.col("j").alias("index_b"),
     )
+
+
+def corr_lower_triangle(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each pair of ``cols`` once, without the diagonal: the rows of
+    :func:`corr_matrix` whose first column comes later in ``cols``."""
+    m = corr_matrix(df, cols)
+    return m.where(F.col("index_a") > F.col("index_b")).drop("index_a", "index_b")
+
+
+def facet_histogram(df: DataFrame, facet: str, col: str, bins: int = 10) -> DataFrame:
+    """One equal-width histogram of ``col`` per ``facet`` value, each over that
+    facet's own range."""
+    return histogram(df, col, bins, groups=[facet])
+
+
+def facet_scatter(df: DataFrame, facet: str, x: str, y: str, bins: int = 20,
+                  xlim: tuple[float, float] | None = None) -> DataFrame:
+    """A faceted scatter plot's data as counts on a shared grid; ``xlim`` is a
+    fixed x viewport that also filters the rows."""
+    return scatter_grid(df, facet, x, y, bins, x_range=xlim)
+
+
+def facet_association(df: DataFrame, facet: str, x: str, y: str) -> DataFrame:
+    """Slope and correlation of ``y`` on ``x`` per ``facet`` value."""
+    return associations(df, facet, [(x, y)])
+
+
+def quantile_bins(df: DataFrame, col: str, q: int = 4, bin_col: str | None = None) -> DataFrame:
+    """Label each row with its q-quantile bin 1..q of ``col``, as ``qcut``
+    does: bins are (e[i-1], e[i]] with the minimum in bin 1, tied values share
+    a bin, nulls get no bin, and equal edges fail the job. The edges are exact
+    quantiles (one row of q + 1 values, attached as a scalar subquery)."""
+    bin_col = bin_col or f"{col}_bin"
+    probs = [i / q for i in range(q + 1)]
+    vals = df.select(_finite(F.col(col)).alias("_x"))
+    edges = exact_quantiles(vals, [], "_x", probs).agg(
+        F.array_sort(F.collect_list(F.struct("p", "quantile"))).alias("_e")
+    ).select(F.transform("_e", lambda e: e["quantile"]).alias("_e"))
+    e = F.col("_edges")
+    inner = F.slice(e, 2, q - 1)
+    dup = F.exists(F.sequence(F.lit(1), F.lit(q)), lambda i: F.get(e, i) == F.get(e, i - 1))
+    x = _finite(F.col(col))
+    label = F.when(x.isNotNull(), F.lit(1) + F.size(F.filter(inner, lambda v: x > v)))
+    out = df.withColumn("_edges", edges.scalar())
+    checked = F.when(dup & x.isNotNull(), F.raise_error(F.lit(f"duplicate quantile edges for {col}")))
+    return out.withColumn(bin_col, F.coalesce(checked.cast("int"), label)).drop("_edges")
+
+
+def response_by_quantile(df: DataFrame, features: Sequence[str], response: str,
+                         approx_accuracy: int | None = None) -> DataFrame:
+    """Box-plot statistics of ``response`` within each quartile bin of each
+    feature (see :func:`response_by_quartile`)."""
+    return response_by_quartile(df, features, response, approx_accuracy)

@@ -189,3 +189,10 @@ def approx_quantiles(
     return agg.select(
         *groups, F.posexplode(F.arrays_zip(probs_arr.alias(p_col), F.col("_q").alias(out_col))).alias("_i", "_z"), "n"
     ).select(*groups, F.col(f"_z.{p_col}").alias(p_col), "n", F.col(f"_z.{out_col}").alias(out_col))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str = "median") -> DataFrame:
+    """Exact median of ``col`` per key (the middle pair averaged), for keys
+    with at least one non-null value; a hot key is spread over many tasks."""
+    q = exact_quantiles(df, keys, col, [0.5], out_col=alias)
+    return q.select(*keys, alias)

@@ -91,3 +91,12 @@ def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 5, rank_co
     top = df.orderBy(*ordered).limit(n)
     # The window runs over the n kept rows only.
     return top.select(F.row_number().over(Window.orderBy(*ordered)).alias(rank_col), *df.columns)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType]) -> DataFrame:
+    """Cast the named columns; an unknown name raises instead of adding a
+    column."""
+    unknown = [c for c in types if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})

@@ -116,3 +116,15 @@ def table_records(
         (F.size("_cells") != F.size("_header")).alias("ragged"),
         *[v.alias(k) for k, v in picked.items()],
     )
+
+
+def extract_html_table(pages: DataFrame, html_col: str = "html", keys: list[str] | None = None) -> DataFrame:
+    """Every table cell of every stored page as a long row: ``keys``,
+    ``row_idx``, ``col_idx``, ``header`` (row 0's cell at that position) and
+    ``value``, plus ``value_int`` for whole numbers outside column 0."""
+    return table_cells(pages, list(keys or []), html_col)
+
+
+def extract_page_count(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """The pages with the listing's page count read from each document."""
+    return pages.withColumn("page_count", page_count(html_col))

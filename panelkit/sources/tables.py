@@ -32,3 +32,16 @@ def read_seasons(
     prunes whole directories, on plain files it skips row groups by statistics.
     """
     return read_table(spark, tables_dir, name).where(F.col("year").between(first, last))
+
+
+def from_records(spark: SparkSession, data, schema) -> DataFrame:
+    """A small table from records (a list of tuples or dicts) or from a dict of
+    equal-length column lists, with a declared schema. Meant for dimensions
+    such as literal cap rows; large inputs belong in landed files."""
+    if isinstance(data, dict):
+        names = list(data)
+        lengths = {len(data[n]) for n in names}
+        if len(lengths) > 1:
+            raise ValueError("column lists differ in length")
+        data = list(zip(*[data[n] for n in names]))
+    return spark.createDataFrame(data, schema)
