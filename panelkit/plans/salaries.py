@@ -25,22 +25,24 @@ SALARY_COLUMNS = {"RK": "rk", "NAME": "name_raw", "TEAM": "team", "SALARY": "sal
 LATER_CAPS = [(2019, 101869000), (2020, 109140000)]
 
 
-def current_pages(fetches: DataFrame) -> DataFrame:
-    """The latest good fetch of each listing page (ties on ``fetched_at`` go to
-    the larger ``page_id``); failed fetches never win.
-
-    The winner of each page is chosen from the light columns alone (a
-    partial top-1 per map task, one small row per page), and the fetches are then semi-joined
-    to the winners on ``page_id``, which is unique per fetch. The documents
-    themselves are never shuffled to pick a version: AQE broadcasts the
-    winners when they are small and shuffle-joins them otherwise."""
-    good = fetches.where(F.col("http_status") == GOOD_STATUS)
+def _winning_fetches(good: DataFrame) -> DataFrame:
+    """``(year, page_id)`` of the latest good fetch of each listing page (ties
+    on ``fetched_at`` go to the larger ``page_id``), chosen from the fetch
+    metadata alone: a partial top-1 per map task and one small row per page."""
     meta = good.select(*PAGE_KEY, "fetched_at", "page_id")
     winners = latest_versions(meta, PAGE_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    # Joining on the season as well lets a season filter on the result reach
-    # both scans.
+    return winners.select("year", "page_id")
+
+
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """The latest good fetch of each listing page; failed fetches never win.
+
+    The fetches are semi-joined to the winners on ``(year, page_id)``
+    (``page_id`` is unique per fetch; joining on the season too lets a season
+    filter reach both scans). Version selection never sorts documents."""
+    good = fetches.where(F.col("http_status") == GOOD_STATUS)
     keys = ["year", "page_id"]
-    return good.join(winners.select(*keys), keys, "left_semi").select(*fetches.columns)
+    return good.join(_winning_fetches(good), keys, "left_semi").select(*fetches.columns)
 
 
 def listing_rows(pages: DataFrame) -> DataFrame:
@@ -51,8 +53,16 @@ def listing_rows(pages: DataFrame) -> DataFrame:
 
 
 def salary_rows(fetches: DataFrame) -> DataFrame:
-    """:func:`listing_rows` of the current fetch of each page."""
-    return listing_rows(current_pages(fetches))
+    """:func:`listing_rows` of the current fetch of each page.
+
+    Every good fetch is parsed where it lies (a projection and an explode,
+    parallel over the input splits), and the extracted rows, far smaller than
+    the documents, are then semi-joined to the winning fetches. No plan
+    shuffles the HTML, whatever the number of pages."""
+    good = fetches.where(F.col("http_status") == GOOD_STATUS)
+    rows = table_records(good, ["page_id", *PAGE_KEY], SALARY_COLUMNS)
+    current = rows.join(_winning_fetches(good), ["year", "page_id"], "left_semi")
+    return current.drop("page_id")
 
 
 def typed_salaries(rows: DataFrame) -> DataFrame:
