@@ -118,3 +118,17 @@ def test_extract_html_table_and_page_count(spark):
     cells = {(r.row_idx, r.col_idx): (r.header, r.value) for r in extract_html_table(pages, "html", ["page_id"]).collect()}
     assert cells[(1, 1)] == ("NAME", "A & B") and cells[(1, 0)] == ("RK", "1")
     assert extract_page_count(pages).first().page_count == 3
+
+
+def test_quantile_bins_agree_with_quartile_counts(spark):
+    """Labelling rows by quartile and counting them gives the per-bin counts of
+    the quartile profile over the training split."""
+    from conftest import data_dir
+    from panelkit import jobs
+    from panelkit.operators.profiling import quartile_counts
+
+    train = jobs.training_split(spark, data_dir("sf0.01"))
+    labelled = quantile_bins(train, "points", 4).where(F.col("points_bin").isNotNull())
+    got = {r.points_bin: r["count"] for r in labelled.groupBy("points_bin").count().collect()}
+    want = {r.bin: r.n for r in quartile_counts(train, ["points"]).collect()}
+    assert got == want
