@@ -21,11 +21,12 @@ from panelkit.functions.text import (
     strip_tags,
 )
 
-# A table row: from <tr ...> to its closing tag, or to where the next row or
-# the table's end implies it.
-ROW = r"(?is)<tr\b[^>]*>(.*?)(?:</tr\s*>|(?=<tr\b)|(?=</table\b)|\z)"
+# A table row: from <tr ...> up to its closing tag, or to where the next row
+# or the table's end implies it. Runs of text without '<' are consumed
+# possessively, so the stop tags are only tried where a tag starts.
+ROW = r"(?is)<tr\b[^>]*>((?:[^<]++|<(?!/?tr\b|/table\b))*+)(?:</tr\s*>)?"
 # A cell (td or th) inside a row, with the same rule for omitted closing tags.
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|\z)"
+CELL = r"(?is)<t[dh]\b[^>]*>((?:[^<]++|<(?!/?t[dh]\b))*+)(?:</t[dh]\s*>)?"
 # The first element whose class attribute holds the class token page-numbers;
 # group 2 is its inner markup.
 PAGE_NUMBERS = (
