@@ -77,12 +77,20 @@ def _sketched(ids: pa.Array, hashes: np.ndarray, lengths: np.ndarray, words: int
 
 
 def _off_hub(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, key) for each register in which a class differs from its hub."""
+    """(id, key) for registers in which a class differs from its hub.
+
+    Similar classes differ from each other in few registers. By the pigeonhole
+    principle, of the keys that either has off the hub, one more than those few,
+    in an order that is the same for all, are enough to have one in common."""
+    few = int(REGISTERS * (1 - SIMILARITY + _MARGIN / 2))
+    last = np.uint64(np.iinfo(np.uint64).max)
     for batch in batches:
         own, hub = (_matrix(batch.column(i)) for i in (1, 2))
-        row, register = np.nonzero(own != hub)
-        keys = mixed((register.astype(np.uint64) << np.uint64(32)) + own[row, register]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(keys)], names=["id", "key"])
+        keys = mixed((np.arange(REGISTERS, dtype=np.uint64) << np.uint64(32)) + own)
+        keys = np.sort(np.where(own != hub, keys, last), axis=1)[:, :few + 1]
+        row, column = np.nonzero(keys != last)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(row)), pa.array(keys[row, column].view(np.int64))], names=["id", "key"])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
