@@ -27,6 +27,8 @@ from panelkit.operators.positions import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one key range holds on average.
 RANGE_ROWS = 50_000
+#: Parts into which each source is dealt when it meets its row of the plan.
+PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -109,6 +111,14 @@ def words_taken(size: Column, key: Column) -> Column:
     return (F.col("passes") * size + last).cast("long")
 
 
+def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` (source, key, ...) with their source's row of the plan. A source
+    with much of the corpus is spread over ``PARTS`` tasks."""
+    parts = plan.withColumnRenamed("source", "s").withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    met = F.col("source").eqNullSafe(F.col("s")) & (F.pmod("key", F.lit(PARTS)) == F.col("p"))
+    return docs.join(parts, met).drop("s", "p")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -119,8 +129,7 @@ def mix_sources(
     words that the mix takes of it (repeats counted)."""
     sized = materialize(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), random_key(F.col("doc_id"), seed).alias("key")))
-    plan = mix_plan(sized, weights, max_epochs).withColumnRenamed("source", "s")
-    mixed = sized.join(plan, F.col("source").eqNullSafe(F.col("s")))
+    mixed = _planned(sized, mix_plan(sized, weights, max_epochs))
     return mixed.select("doc_id", "source", "size", "source_size", "target",
                         words_taken(F.col("size"), F.col("key")).alias("taken"))
 
@@ -137,8 +146,7 @@ def mixed_documents(
     own = docs.select(
         F.struct("*").alias("doc"), F.col("source").alias("source"),
         word_count(F.col("text")).alias("size"), random_key(F.col("doc_id"), seed).alias("key"))
-    plan = mix_plan(materialize(own.drop("doc")), weights, max_epochs).withColumnRenamed("source", "s")
-    mixed = own.join(plan, F.col("source").eqNullSafe(F.col("s")))
+    mixed = _planned(own, mix_plan(materialize(own.drop("doc")), weights, max_epochs))
     mixed = mixed.withColumn("mix_taken", words_taken(F.col("size"), F.col("key"))).where("mix_taken > 0")
     keep = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "taken"]
     return mixed.select(*keep, F.col("mix_taken").alias("taken"))
