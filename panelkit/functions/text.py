@@ -23,7 +23,7 @@ LATIN_SPECIAL_FOLDS = {
     "Æ": "AE", "æ": "ae", "Ð": "D", "ð": "d", "Đ": "D", "đ": "d",
     "Ħ": "H", "ħ": "h", "ı": "i", "Ŀ": "L", "ŀ": "l", "Ł": "L", "ł": "l",
     "Ø": "O", "ø": "o", "Œ": "OE", "œ": "oe", "ß": "ss", "Þ": "Th", "þ": "th",
-    "Ŧ": "T", "ŧ": "t", "‘": "'", "’": "'", "ʼ": "'",
+    "Ŋ": "NG", "ŋ": "ng", "Ə": "E", "ə": "e", "Ŧ": "T", "ŧ": "t", "‘": "'", "’": "'", "ʼ": "'",
 }
 
 # Unicode blocks treated as Latin script: Latin-1 Supplement letters, Latin
@@ -58,6 +58,9 @@ def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
 
 _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
 
+# Accents that follow their letter as characters of their own (U+0300 to U+036F).
+_COMBINING = "".join(map(chr, range(0x300, 0x370)))
+
 # Marks deleted from names before they become join keys.
 NAME_PUNCTUATION = "*.'"
 
@@ -67,13 +70,15 @@ def _col(c: Column | str) -> Column:
 
 
 def ascii_fold(c: Column | str) -> Column:
-    """Transliterate Latin letters to ASCII: accents dropped, ``đ``->``d``,
+    """Transliterate Latin letters to ASCII: accents dropped, whether part of
+    the letter or a character behind it, ``đ``->``d``,
     ``ł``->``l``, ``ø``->``o``, ``ß``->``ss``, curly apostrophes to ``'``.
     Characters of other scripts pass through unchanged."""
     out = _col(c)
     for ch, base in _FOLD_MULTI:
         out = F.replace(out, F.lit(ch), F.lit(base))
-    return F.translate(out, _FOLD_SRC, _FOLD_DST)
+    # translate() deletes the characters that have no counterpart.
+    return F.translate(out, _FOLD_SRC + _COMBINING, _FOLD_DST)
 
 
 def strip_name_punctuation(c: Column | str) -> Column:

@@ -405,30 +405,30 @@ def team_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stored tables ---------------------------------------------------------------
 
 def upsert_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sto.upsert_latest(spark, _bas(spark, tables_dir), sto.work_path(spark, "basic_stints_current"),
+    return sto.upsert_latest(spark, _bas(spark, tables_dir), sto.work_path(spark, "basic_stints_current", tables_dir),
                              STINT_KEY, [F.col("loaded_at").desc()])
 
 
 def upsert_advanced_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sto.upsert_latest(spark, _adv(spark, tables_dir), sto.work_path(spark, "advanced_stints_current"),
+    return sto.upsert_latest(spark, _adv(spark, tables_dir), sto.work_path(spark, "advanced_stints_current", tables_dir),
                              STINT_KEY, [F.col("loaded_at").desc()])
 
 
 def current_salary_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = _pages(spark, tables_dir).where(F.col("http_status") == sal.GOOD_STATUS)
     good = good.select("year", "page_no", "page_id", "url", "fetched_at", "html")
-    return sto.upsert_latest(spark, good, sto.work_path(spark, "salary_pages_current"), sal.PAGE_KEY,
+    return sto.upsert_latest(spark, good, sto.work_path(spark, "salary_pages_current", tables_dir), sal.PAGE_KEY,
                              [F.col("fetched_at").desc(), F.col("page_id").desc()])
 
 
 def validate_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, violations = au.validate_stints(_bas(spark, tables_dir))
-    return sto.quarantine(spark, violations, sto.work_path(spark, "basic_stints_quarantine"))
+    return sto.quarantine(spark, violations, sto.work_path(spark, "basic_stints_quarantine", tables_dir))
 
 
 def flagship_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = salary_share_dataset(spark, tables_dir)
-    path = sto.work_path(spark, "salary_share_dataset_csv")
+    path = sto.work_path(spark, "salary_share_dataset_csv", tables_dir)
     sto.write_csv(df, path)
     return sto.read_csv(spark, path, df.schema)
 
@@ -436,7 +436,7 @@ def flagship_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_flagship_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute one season of the stored dataset and replace only that season.
     The stored copy is made first if none exists."""
-    path = sto.work_path(spark, "salary_share_dataset")
+    path = sto.work_path(spark, "salary_share_dataset", tables_dir)
     if not sto.path_exists(spark, path):
         sto.store_dataset(salary_share_dataset(spark, tables_dir), path)
     season = F.col("year") == REBUILD_SEASON
@@ -461,7 +461,7 @@ def _stored_or_empty(spark: SparkSession, path: str, columns: list[str], like: D
 def stream_basic_stints_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stint upsert stream over everything landed so far, then return
     the current-version table it maintains."""
-    root = sto.work_path(spark, "streams/basic_stints_upsert")
+    root = sto.work_path(spark, "streams/basic_stints_upsert", tables_dir)
     q = rf.upsert_stream(spark, table_path(tables_dir, "basic_stints"), BASIC_STINTS,
                          f"{root}/table", f"{root}/_checkpoint")
     q.awaitTermination()
@@ -471,7 +471,7 @@ def stream_basic_stints_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_salary_pages_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the page-extraction stream over every landed fetch, then return the
     salary rows it maintains."""
-    root = sto.work_path(spark, "streams/salary_pages_extract")
+    root = sto.work_path(spark, "streams/salary_pages_extract", tables_dir)
     q = rf.pages_extract_stream(spark, table_path(tables_dir, "salary_pages"), f"{root}/pages",
                                 f"{root}/rows", f"{root}/_checkpoint")
     q.awaitTermination()
@@ -482,7 +482,7 @@ def stream_salary_pages_extract(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_salary_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three refresh streams over everything landed so far, then return
     the dataset they maintain."""
-    root = sto.work_path(spark, "streams/salary_share_refresh")
+    root = sto.work_path(spark, "streams/salary_share_refresh", tables_dir)
     sources = {n: table_path(tables_dir, n) for n in ("advanced_stints", "basic_stints", "salary_pages")}
     queries = rf.dataset_refresh_streams(spark, sources, _t(spark, tables_dir, "cap_history"), root)
     for q in queries:

@@ -369,7 +369,7 @@ _MOMENTS = T.StructType([
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (diagonal
     included), each pair over the rows where both are non-null (NaN counts as
-    null). ``corr`` is null when n < 2 or either column is constant there.
+    null). ``corr`` is null when n < 2 or either column is constant there, as far as doubles can tell.
 
     Columns are centred on their means (one scalar subquery), each task folds
     its rows into k*k moment sums with NumPy, and Spark merges the k*k-row
@@ -392,7 +392,10 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     ok = (F.col("n") >= 2) & (F.col("minx") < F.col("maxx")) & (F.col("miny") < F.col("maxy"))
-    raw = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(cxy / F.sqrt(vx * vy))
+    # A variance this small beside its own terms is what rounding left of them.
+    same = F.col("i") == F.col("j")
+    ok = ok & (same | ((vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))))
+    raw = F.when(same, F.lit(1.0)).otherwise(F.try_divide(cxy, F.sqrt(vx * vy)))
     names = F.array(*[F.lit(c) for c in cols])
     return m.select(
         F.get(names, F.col("i")).alias("col_a"),

@@ -9,6 +9,7 @@ same delivery twice gives the same table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,19 @@ from panelkit.operators.versions import latest_versions
 PARTITION = "year"
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A folder for a stored table under the session's shared checkpoint
-    directory (``spark.checkpoint.dir``)."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
+def work_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of the stored table ``name`` that is kept for the landed
+    tables in ``tables_dir``: each input has its own.
+
+    It lies under the shared folder of ``spark.checkpoint.dir`` itself, not in
+    the new folder that Spark makes there for every session, so later sessions
+    find the table and the progress of its streams."""
+    session_dir = spark.sparkContext.getCheckpointDir()
+    if not session_dir:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return f"{base.rstrip('/')}/tables/{name}"
+    root = session_dir.rstrip("/").rpartition("/")[0]
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root}/tables/{source}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,9 +77,9 @@ def upsert_latest(
 
 
 def quarantine(spark: SparkSession, violations: DataFrame, path: str) -> DataFrame:
-    """Write rule violations to the quarantine table, replacing the seasons
-    checked; returns the stored violations."""
-    write_partitions(violations, path)
+    """Write the rule violations of a whole delivery, replacing those of the
+    earlier one, also in seasons that no longer have any; returns them."""
+    store_dataset(violations, path)
     return read_stored(spark, path, violations.schema)
 
 

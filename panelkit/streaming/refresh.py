@@ -45,7 +45,8 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    # By default the source skips files a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
