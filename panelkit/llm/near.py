@@ -137,8 +137,9 @@ def candidate_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
         if more:
             # The class that is in most large buckets is the most typical one.
             typical = large.groupBy("id").agg(F.count(F.lit(1)).alias("times"))
-            hubs = large.join(typical, "id").groupBy("key").agg(F.max_by("id", F.struct("times", "id")).alias("hub"))
-            spokes = materialize(large.join(hubs, "key").where("id <> hub").select("id", "hub").distinct())
+            hubs = large.join(typical, "id").groupBy("key").agg(F.max(F.struct("times", "id")).alias("hub"))
+            spokes = materialize(large.join(hubs, "key").where("id <> hub.id").groupBy("id", "hub.id").agg(
+                F.max("hub.times").alias("times")).toDF("id", "hub", "times"))
             pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
         pairs = materialize(pairs.distinct())
         found = pairs if found is None else found.union(pairs)
@@ -146,6 +147,8 @@ def candidate_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
             return found.distinct()
         keys = large.select("key").distinct()
         spent = keys if spent is None else spent.union(keys)
+        # Members of a group have the same most typical hub, so they leave it by the same keys.
+        spokes = spokes.groupBy("id").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"))
         own = sketches.select("id", "sketch")
         hub = sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
         members = spokes.join(own, "id").join(hub, "hub").select("id", "sketch", "hub_sketch").mapInArrow(
