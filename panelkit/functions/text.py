@@ -164,28 +164,6 @@ def decode_entities(s: pd.Series) -> pd.Series:
     return s.map(_unescape)
 
 
-_ROW_TYPE = T.ArrayType(T.StructType([
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-]))
-
-
-def _decode_rows(s: pd.Series) -> pd.Series:
-    def one(doc):
-        if doc is None:
-            return None
-        rows = [None if row is None else [_unescape(v) for v in row] for row in doc]
-        header = rows[0] if rows else None
-        return [{"header": header, "cells": r} for r in rows]
-    return s.map(one)
-
-
-# Decode every cell of every table row of a document and pair each row with the
-# document's first row (its header). One call per document: the result is
-# consumed by a single explode, so Catalyst never needs to copy the call.
-decode_table_rows = F.pandas_udf(_decode_rows, _ROW_TYPE)
-
-
 def html_text(c: Column | str) -> Column:
     """All text of a fragment: tags removed, then character references decoded."""
     return decode_entities(strip_tags(c))

@@ -221,14 +221,11 @@ def holdout_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.training_split(salary_share_dataset(spark, tables_dir))[1]
 
 
-def _stored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dataset materialised once, for profiles that scan it several times
-    (bounds, means or edges first, then the rows)."""
-    return materialize(salary_share_dataset(spark, tables_dir))
-
-
-def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.training_split(_stored_dataset(spark, tables_dir))[0]
+def _training(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The columns of the training seasons that a profile needs, stored once for
+    profiles that scan them several times (bounds, means or edges first, then
+    the rows)."""
+    return materialize(training_split(spark, tables_dir).select(*dict.fromkeys(columns)))
 
 
 def flagship_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,91 +279,100 @@ def season_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- profiles of the training split ---------------------------------------------
 
 def median_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = _training(spark, tables_dir)
+    train = _training(spark, tables_dir, "year", RESPONSE)
     med = exact_quantiles(train, ["year"], RESPONSE, [0.5], out_col="median_salary_prop")
     years = train.select("year").distinct()
     return years.join(med.select("year", "median_salary_prop"), "year", "left")
 
 
 def approx_median_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = _training(spark, tables_dir)
+    train = training_split(spark, tables_dir)
     q = approx_quantiles(train, ["year"], RESPONSE, [0.5], out_col="approx_median_salary_prop")
     return q.select("year", "approx_median_salary_prop")
 
 
 def share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.histogram(_training(spark, tables_dir), RESPONSE, 30)
+    return prof.histogram(_training(spark, tables_dir, RESPONSE), RESPONSE, 30)
 
 
 def share_histogram_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.histogram(_training(spark, tables_dir), RESPONSE, 10, groups=["year"])
+    return prof.histogram(_training(spark, tables_dir, "year", RESPONSE), RESPONSE, 10, groups=["year"])
 
 
 def vorp_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.histogram(_training(spark, tables_dir), "value_over_replacement_player", 30)
+    return prof.histogram(_training(spark, tables_dir, "value_over_replacement_player"),
+                          "value_over_replacement_player", 30)
 
 
 def win_shares_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.histogram(_training(spark, tables_dir), "win_shares", 30)
+    return prof.histogram(_training(spark, tables_dir, "win_shares"), "win_shares", 30)
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.corr_matrix(_training(spark, tables_dir), ds.NUMERIC_COLUMNS).drop("index_a", "index_b")
+    m = prof.corr_matrix(_training(spark, tables_dir, *ds.NUMERIC_COLUMNS), ds.NUMERIC_COLUMNS)
+    return m.drop("index_a", "index_b")
 
 
 def correlation_lower_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = prof.corr_matrix(_training(spark, tables_dir), ds.NUMERIC_COLUMNS)
+    m = prof.corr_matrix(_training(spark, tables_dir, *ds.NUMERIC_COLUMNS), ds.NUMERIC_COLUMNS)
     return m.where(F.col("index_a") > F.col("index_b")).drop("index_a", "index_b")
 
 
 def feature_quartile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.quartile_counts(_training(spark, tables_dir), QUARTILE_FEATURES)
+    return prof.quartile_counts(_training(spark, tables_dir, *QUARTILE_FEATURES), QUARTILE_FEATURES)
 
 
 def response_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.response_by_quartile(_training(spark, tables_dir), QUARTILE_FEATURES, RESPONSE)
+    return prof.response_by_quartile(_training(spark, tables_dir, *QUARTILE_FEATURES, RESPONSE),
+                                     QUARTILE_FEATURES, RESPONSE)
 
 
 def approx_quartile_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    e = prof.quartile_edges(_training(spark, tables_dir), QUARTILE_FEATURES, approx_accuracy=10000)
+    e = prof.quartile_edges(_training(spark, tables_dir, *QUARTILE_FEATURES), QUARTILE_FEATURES, approx_accuracy=10000)
     pairs = F.array(*[F.struct(F.lit(p).alias("q"), F.col(f"e{i}").alias("edge"))
                       for i, p in enumerate(prof.QUARTILE_PROBS)])
     return e.select("feature", F.explode(pairs).alias("_e")).select("feature", "_e.q", "_e.edge")
 
 
 def approx_response_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.response_by_quartile(_training(spark, tables_dir), QUARTILE_FEATURES, RESPONSE,
+    return prof.response_by_quartile(_training(spark, tables_dir, *QUARTILE_FEATURES, RESPONSE),
+                                     QUARTILE_FEATURES, RESPONSE,
                                      approx_accuracy=10000)
 
 
 def per_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.scatter_grid(_training(spark, tables_dir), "year", "player_efficiency_rating", RESPONSE,
+    return prof.scatter_grid(_training(spark, tables_dir, "year", "player_efficiency_rating", RESPONSE),
+                             "year", "player_efficiency_rating", RESPONSE,
                              20, x_range=PER_VIEWPORT)
 
 
 def vorp_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.scatter_grid(_training(spark, tables_dir), "year", "value_over_replacement_player", RESPONSE, 20)
+    return prof.scatter_grid(_training(spark, tables_dir, "year", "value_over_replacement_player", RESPONSE),
+                             "year", "value_over_replacement_player", RESPONSE, 20)
 
 
 def win_shares_share_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.scatter_grid(_training(spark, tables_dir), "year", "win_shares", RESPONSE, 20)
+    return prof.scatter_grid(_training(spark, tables_dir, "year", "win_shares", RESPONSE),
+                             "year", "win_shares", RESPONSE, 20)
 
 
 def win_shares_vorp_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.scatter_grid(_training(spark, tables_dir), "year", "win_shares",
+    return prof.scatter_grid(_training(spark, tables_dir, "year", "win_shares", "value_over_replacement_player"),
+                             "year", "win_shares",
                              "value_over_replacement_player", 20)
 
 
 def scatter_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.associations(_training(spark, tables_dir), "year", SCATTER_PAIRS)
+    return prof.associations(training_split(spark, tables_dir), "year", SCATTER_PAIRS)
 
 
 def salary_share_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return least_squares(_training(spark, tables_dir), RESPONSE, REGRESSION_PREDICTORS)
+    return least_squares(_training(spark, tables_dir, RESPONSE, *REGRESSION_PREDICTORS), RESPONSE, REGRESSION_PREDICTORS)
 
 
 def salary_share_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = _stored_dataset(spark, tables_dir)
+    stored = materialize(salary_share_dataset(spark, tables_dir).select(
+        *dict.fromkeys(["name", "year", "team", RESPONSE, *REGRESSION_PREDICTORS])))
     train, hold = ds.training_split(stored)
     coef = least_squares(train, RESPONSE, REGRESSION_PREDICTORS)
     complete = None

@@ -1,43 +1,98 @@
 """Tables out of stored HTML documents, as Column expressions.
 
-A fetched page is one row holding the whole document. Its table rows are found
-with nested ``regexp_extract_all`` (rows, then cells), so parsing is a
-projection over the pages table: no shuffle, no Python per row, and every page
-is parsed in parallel. Comments and scripts are removed first so that ``<tr>``
-text inside them is never taken for data. Closing ``</tr>``, ``</td>`` and
-``</th>`` tags may be omitted. Nested tables are out of scope.
+A fetched page is one row holding the whole document, so parsing is a projection
+over the pages table: no shuffle, and every page is parsed in parallel. Comments
+and scripts are removed first so that ``<tr>`` text inside them is never taken
+for data. Elements can lie inside one another, which regular expressions cannot
+follow, so the table tags of each document are walked in an Arrow-batched
+function. Closing ``</tr>``, ``</td>`` and ``</th>`` tags may be omitted.
 """
 
 from __future__ import annotations
 
+import html as entities
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelkit.functions.text import (
-    TAG,
-    coerce_int,
-    decode_table_rows,
-    strip_skipped_markup,
-    strip_tags,
-)
+from panelkit.functions.text import TAG, coerce_int, strip_skipped_markup
 
-# A table row: from <tr ...> up to its closing tag, or to where the next row
-# or the table's end implies it. Runs of text without '<' are consumed
-# possessively, so the stop tags are only tried where a tag starts.
-ROW = r"(?is)<tr\b[^>]*>((?:[^<]++|<(?!/?tr\b|/table\b))*+)(?:</tr\s*>)?"
-# A cell (td or th) inside a row, with the same rule for omitted closing tags.
-CELL = r"(?is)<t[dh]\b[^>]*>((?:[^<]++|<(?!/?t[dh]\b))*+)(?:</t[dh]\s*>)?"
-# The first element whose class attribute holds the class token page-numbers;
-# group 2 is its inner markup.
+_ROW = T.StructType().add("header", T.ArrayType(T.StringType())).add("cells", T.ArrayType(T.StringType()))
+_TABLE_TAG = re.compile(r"<(/?)(table|tr|t[dh])\b[^>]*>", re.IGNORECASE)
+# From the first element whose class attribute holds the class token
+# page-numbers to the end of the document.
 PAGE_NUMBERS = (
-    r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sclass\s*=\s*"
+    r"(?is)<[a-z][a-z0-9]*\b[^>]*?\sclass\s*=\s*"
     r"(?:\"(?:[^\"]*\s)?page-numbers(?:\s[^\"]*)?\""
     r"|'(?:[^']*\s)?page-numbers(?:\s[^']*)?'"
     r"|page-numbers(?=[\s/>]))"
-    r"[^>]*>(.*?)</\1\s*>"
+    r"[^>]*>.*"
 )
 
 
+def _text(markup: str) -> str:
+    return entities.unescape(re.sub(TAG, "", markup))
+
+
+def _table_rows(doc: str) -> list[list[str]]:
+    """The cell texts of every ``tr``, in document order. A cell belongs to the
+    nearest row around it, and its text includes that of tables inside it."""
+    rows: list[list[str]] = []
+    # Per open table its current row and where its current cell starts; the
+    # first entry takes rows outside any table.
+    tables: list[tuple[list[str] | None, int | None]] = [(None, None)]
+    for tag in _TABLE_TAG.finditer(doc):
+        closing, name = tag[1], tag[2].lower()
+        if name == "table" and not closing:
+            tables.append((None, None))
+            continue
+        row, start = tables[-1]
+        if start is not None:
+            row.append(_text(doc[start:tag.start()]))
+        if name == "table" and len(tables) > 1:
+            tables.pop()
+        elif name == "tr" and not closing:
+            rows.append([])
+            tables[-1] = rows[-1], None
+        elif name in ("td", "th"):
+            tables[-1] = row, None if closing or row is None else tag.end()
+        else:
+            tables[-1] = None, None
+    for row, start in tables:
+        if start is not None:
+            row.append(_text(doc[start:]))
+    return rows
+
+
+@F.pandas_udf(T.ArrayType(_ROW))
+def _rows_with_header(docs: pd.Series) -> pd.Series:
+    def one(doc):
+        rows = _table_rows(doc) if isinstance(doc, str) else []
+        return [{"header": rows[0], "cells": row} for row in rows]
+
+    return docs.map(one)
+
+
+def _element_text(markup: str | None) -> str | None:
+    """The text of the element that ``markup`` starts with, up to its own closing tag."""
+    if not markup:
+        return None
+    name, depth = re.match(r"<(\w+)", markup)[1], 0
+    for tag in re.finditer(rf"<(/?){name}\b[^>]*>", markup, re.IGNORECASE):
+        depth += -1 if tag[1] else 1
+        if depth == 0:
+            return _text(markup[:tag.start()])
+    return _text(markup)
+
+
+@F.pandas_udf(T.StringType())
+def _leading_element_text(markup: pd.Series) -> pd.Series:
+    return markup.map(_element_text, na_action="ignore")
+
+
 def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,12 +101,8 @@ def document_rows(html: Column | str) -> Column:
     """``array<struct<header, cells>>``: for every ``tr`` of the document, in
     document order across all its tables, the text of its cells and of the
     first row's cells. Cell text has tags removed and character references
-    decoded, and is not trimmed."""
-    clean = strip_skipped_markup(_c(html))
-    rows = F.regexp_extract_all(clean, F.lit(ROW), 1)
-    cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(CELL), 1))
-    texts = F.transform(cells, lambda r: F.transform(r, lambda v: F.regexp_replace(v, TAG, "")))
-    return decode_table_rows(texts)
+    decoded, and is not trimmed. A null document has no rows."""
+    return _rows_with_header(strip_skipped_markup(_c(html)))
 
 
 def has_table_row(html: Column | str) -> Column:
@@ -63,13 +114,10 @@ def page_count(html: Column | str) -> Column:
     """The listing's page count: the integer after the last ``of`` in the text of
     the first ``page-numbers`` element, spaces trimmed. Null when there is no
     such element or the text is not a whole number."""
-    clean = strip_skipped_markup(_c(html))
-    inner = F.regexp_extract(clean, PAGE_NUMBERS, 2)
-    after = F.regexp_replace(strip_tags(inner), r"(?s)^.*of", "")
-    digits = F.regexp_replace(after, r"^\s+|\s+$", "")
-    return F.when(
-        clean.rlike(PAGE_NUMBERS) & digits.rlike("^[+-]?[0-9]+$"), digits.try_cast("int")
-    )
+    found = F.regexp_extract(strip_skipped_markup(_c(html)), PAGE_NUMBERS, 0)
+    after = F.regexp_replace(_leading_element_text(found), r"(?s)^.*of", "")
+    digits = F.regexp_replace(after, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+    return F.when(digits.rlike("^[+-]?[0-9]+$"), digits.try_cast("int"))
 
 
 def table_cells(pages: DataFrame, keys: list[str], html_col: str = "html") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import audits as au
 from panelkit.plans import salaries as sal
-from panelkit.sources.markup import table_cells
+from panelkit.sources.markup import page_count, table_cells
 
 T0 = dt.datetime(2020, 1, 1)
 SCHEMA = "page_id bigint, year int, page_no int, url string, fetched_at timestamp, http_status int, html string"
@@ -83,3 +83,24 @@ def test_manifest(spark):
         (2020, 2, "https://x/y/2020/page/2", False),
         (2020, 3, "https://x/y/2020/page/3", False),
     ]
+
+
+def test_nested_tables_keep_all_cells(spark):
+    doc = ("<table><tr><th>A</th><th>B</th><th>C</th></tr><tr><td>1</td>"
+           "<td>x<table><tr><td>in</td><td>ner</td></tr></table>y</td><td>3</td></tr></table><tr><td>loose")
+    cells = table_cells(pages(spark, [(1, 2020, 1, "u/", T0, 200, doc), (2, 2020, 1, "u/", T0, 200, None)]), ["page_id"])
+    got = [(r.row_idx, r.value) for r in cells.orderBy("page_id", "row_idx", "col_idx").collect()]
+    assert got == [(0, "A"), (0, "B"), (0, "C"), (1, "1"), (1, "xinnery"), (1, "3"), (2, "in"), (2, "ner"), (3, "loose")]
+
+
+def test_page_count_reads_the_whole_element(spark):
+    docs = {
+        "<div class='page-numbers'><div>1</div> of 7</div> of 9": 7,
+        "<p class=page-numbers>1 of&nbsp;7</p>": 7,
+        "<div class='a page-numbers b'>1 of many</div>": None,
+        "<div class='page-numbers-x'>1 of 2</div>": None,
+        None: None,
+    }
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, html string")
+    got = rows.select("i", page_count("html").alias("n")).orderBy("i").collect()
+    assert [r.n for r in got] == list(docs.values())
