@@ -5,12 +5,13 @@ with the same set are one class from the start. Classes that share a band of
 their sketches are candidates, and candidates whose sets have a Jaccard
 similarity of at least the threshold are linked.
 
-A bucket with few classes is compared pair by pair. In a large one, all classes
-are compared with one hub. What the hub does not explain is looked for next:
-classes that are similar to each other, but not by way of the hub, agree in
-registers in which they differ from it, so each such register becomes a new
-bucket. This repeats until no large bucket is left, and the work stays in
-proportion to the number of documents however large a group is.
+A bucket with few classes is compared pair by pair. In a large one, the classes
+get a typical sketch, the most frequent value of each register, and all are
+compared with one hub, the class nearest to it. Classes that are similar to each
+other, but not by way of the hub, agree in registers in which they differ from
+the typical sketch, so each such register becomes a new bucket. Those are a
+text's own parts, so few buckets stay large, and the work stays in proportion to
+the number of documents however large a group is.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SIMILARITY = 0.8
 REGISTERS, BAND = 125, 5
 #: Classes up to which a bucket is compared pair by pair.
 BUCKET = 24
+#: Members whose sketches make up a group's typical one. They steer the search
+#: only: all members are compared and get new buckets.
+_VOICES = 15
 #: Agreement of two sketches below which their sets need no comparison: more
 #: than five standard deviations under the threshold.
 _MARGIN = 0.2
@@ -76,21 +80,36 @@ def _sketched(ids: pa.Array, hashes: np.ndarray, lengths: np.ndarray, words: int
     ], names=["id", "n", "digest", "bands", "sketch", "shingles"])
 
 
-def _off_hub(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, key) for registers in which a class differs from its hub.
+def _typical(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(group, typical) with the most frequent value of each register."""
+    for batch in batches:
+        out = []
+        for sketches in batch.column(1).to_pylist():
+            voices = np.frombuffer(b"".join(sorted(sketches)), np.uint32).reshape(-1, REGISTERS)
+            votes = (voices[:, None, :] == voices[None, :, :]).sum(axis=1)
+            out.append(voices[votes.argmax(axis=0), np.arange(REGISTERS)].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["group", "typical"])
+
+
+def _own_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, group, apart, keys): in how many registers a class differs from the
+    typical sketch of its group, and keys of such registers.
 
     Similar classes differ from each other in few registers. By the pigeonhole
-    principle, of the keys that either has off the hub, one more than those few,
-    in an order that is the same for all, are enough to have one in common."""
+    principle, of the keys that either has of its own, one more than those few,
+    in an order that is the same for all, are enough to have one in common. If
+    they have none in common, both are nearer to the hub than to each other."""
     few = int(REGISTERS * (1 - SIMILARITY + _MARGIN / 2))
     last = np.uint64(np.iinfo(np.uint64).max)
     for batch in batches:
-        own, hub = (_matrix(batch.column(i)) for i in (1, 2))
+        own, typical = (_matrix(batch.column(i)) for i in (2, 3))
+        apart = (own != typical).sum(axis=1)
         keys = mixed((np.arange(REGISTERS, dtype=np.uint64) << np.uint64(32)) + own)
-        keys = np.sort(np.where(own != hub, keys, last), axis=1)[:, :few + 1]
-        row, column = np.nonzero(keys != last)
+        keys = np.sort(np.where(own != typical, keys, last), axis=1)[:, :few + 1]
+        ends = np.concatenate([[0], np.cumsum(np.minimum(apart, few + 1))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[keys != last].view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row)), pa.array(keys[row, column].view(np.int64))], names=["id", "key"])
+            [batch.column(0), batch.column(1), pa.array(apart), lists], names=["id", "group", "apart", "keys"])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -135,11 +154,13 @@ def candidate_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs = small.select("key", F.col("id").alias("a")).join(other, "key").where("a < b").select("a", "b")
         more = not large.isEmpty()
         if more:
-            # The class that is in most large buckets is the most typical one.
-            typical = large.groupBy("id").agg(F.count(F.lit(1)).alias("times"))
-            hubs = large.join(typical, "id").groupBy("key").agg(F.max(F.struct("times", "id")).alias("hub"))
-            spokes = materialize(large.join(hubs, "key").where("id <> hub.id").groupBy("id", "hub.id").agg(
-                F.max("hub.times").alias("times")).toDF("id", "hub", "times"))
+            # Buckets with the same most frequent member are one group.
+            times = large.groupBy("id").agg(F.count(F.lit(1)).alias("times"))
+            named = large.join(times, "id").groupBy("key").agg(F.max(F.struct("times", "id")).alias("group"))
+            inside = materialize(large.join(named, "key").select("id", "group").distinct())
+            own = materialize(_keyed(inside.groupBy("id").agg(F.max("group")["id"].alias("group")), sketches))
+            hubs = own.groupBy("group").agg(F.min_by("id", F.struct("apart", "id")).alias("hub"))
+            spokes = inside.select("id", F.col("group.id").alias("group")).join(hubs, "group").where("id <> hub")
             pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
         pairs = materialize(pairs.distinct())
         found = pairs if found is None else found.union(pairs)
@@ -147,12 +168,19 @@ def candidate_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
             return found.distinct()
         keys = large.select("key").distinct()
         spent = keys if spent is None else spent.union(keys)
-        # Members of a group have the same most typical hub, so they leave it by the same keys.
-        spokes = spokes.groupBy("id").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"))
-        own = sketches.select("id", "sketch")
-        hub = sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-        members = spokes.join(own, "id").join(hub, "hub").select("id", "sketch", "hub_sketch").mapInArrow(
-            _off_hub, "id long, key long").distinct().join(spent, "key", "left_anti")
+        members = own.select("id", F.explode("keys").alias("key")).join(spent, "key", "left_anti")
+
+
+def _keyed(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``_own_keys`` of all classes in ``grouped`` (id, group)."""
+    sketched = grouped.join(sketches.select("id", "sketch"), "id")
+    voices = grouped.groupBy("group").agg(
+        F.array(*[F.max_by("id", F.xxhash64("id", F.lit(i))) for i in range(_VOICES)]).alias("ids"))
+    voices = voices.select("group", F.explode(F.array_distinct("ids")).alias("id")).join(sketches.select("id", "sketch"), "id")
+    typical = voices.groupBy("group").agg(F.collect_list("sketch").alias("sketches")).mapInArrow(
+        _typical, "group long, typical binary")
+    return sketched.join(typical, "group").select("id", "group", "sketch", "typical").mapInArrow(
+        _own_keys, "id long, group long, apart long, keys array<long>")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
