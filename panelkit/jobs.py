@@ -18,6 +18,7 @@ from panelkit.operators.shaping import preview
 from panelkit.operators.versions import current_stints
 from panelkit.plans import audits as au
 from panelkit.plans import dataset as ds
+from panelkit.plans import pay
 from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
@@ -169,7 +170,26 @@ def duplicate_salary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_name_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return au.apply_name_fix(salary_table_from_pages(spark, tables_dir))
+    """The salary table with the names under which the feeds know its players."""
+    fixes = correct_salary_names(spark, tables_dir).where("corrected").withColumnRenamed("name_key", "fixed_name")
+    return pay.apply_name_fix(salary_table_from_pages(spark, tables_dir), fixes)
+
+
+def correct_salary_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The salary listing with the name key that finds each player's statistics."""
+    feeds = [feed(spark, tables_dir).select("name", "year") for feed in (_adv, _bas)]
+    return pay.correct_salary_names(salary_table_from_pages(spark, tables_dir), feeds[0].union(feeds[1]))
+
+
+def star_pay_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether teams give their stars a growing part of the payroll."""
+    return pay.star_pay_by_season(salary_table_from_pages(spark, tables_dir))
+
+
+def traded_player_share_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the pay of traded players compares with that of the others."""
+    return pay.traded_player_share_gap(season_stats(spark, tables_dir), _bas(spark, tables_dir),
+                                       salary_table_from_pages(spark, tables_dir), cap_table(spark, tables_dir))
 
 
 def name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,8 +448,22 @@ def current_salary_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, violations = au.validate_stints(_bas(spark, tables_dir))
-    return sto.quarantine(spark, violations, sto.work_path(spark, "basic_stints_quarantine", tables_dir))
+    """Store the delivery's good rows and, apart from them, its broken ones with
+    the rule that each breaks; returns which rows break which rule."""
+    passed, broken = au.validate_stints(_bas(spark, tables_dir))
+    sto.store_dataset(passed, sto.work_path(spark, "basic_stints_valid", tables_dir))
+    stored = sto.quarantine(spark, broken, sto.work_path(spark, "basic_stints_broken", tables_dir))
+    return stored.select("slug", "year", "team", "loaded_at", "rule").distinct()
+
+
+def publish_flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dataset as headed CSV and its held-out season as a table of its
+    own, for sessions that analyse and score them later; returns the latter."""
+    df = materialize(salary_share_dataset(spark, tables_dir))
+    sto.write_csv(df, sto.work_path(spark, "published/salary_share_dataset_csv", tables_dir))
+    path = sto.work_path(spark, "published/salary_share_holdout", tables_dir)
+    ds.training_split(df)[1].write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def flagship_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

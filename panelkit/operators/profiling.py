@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.operators.positions import materialize
 from panelkit.operators.quantiles import exact_quantiles
 
 # The five probabilities of quartile edges.
@@ -262,7 +263,8 @@ def response_by_quartile(df: DataFrame, features: Sequence[str], response: str,
     """Box-plot statistics of ``response`` within each quartile bin of each
     feature. All four bins of every feature appear; a bin without response
     values has ``n = 0`` and null statistics."""
-    edges = quartile_edges(df, features, approx_accuracy)
+    # Both the bins and the result use the edges: stored, they are searched once.
+    edges = materialize(quartile_edges(df, features, approx_accuracy))
     long = _long_features(df, features, [response]).where(F.col("_x").isNotNull())
     binned = long.join(F.broadcast(edges), "feature").select(
         "feature", quartile_bin(F.col("_x")).alias("bin"), response

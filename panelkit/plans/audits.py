@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.text import normalize_name
 from panelkit.operators.profiling import null_counts, value_counts
-from panelkit.operators.shaping import update_where
 from panelkit.operators.versions import COMBINED_TEAM, current_rows, current_stints
 from panelkit.plans.dataset import salary_keys
 from panelkit.plans.stats import FIRST_SEASON, LAST_SEASON
@@ -143,23 +142,6 @@ def name_keys(*names: DataFrame) -> DataFrame:
     return allnames.where(F.col("name").isNotNull()).distinct().select("name", normalize_name("name").alias("name_key"))
 
 
-# Hand-picked listing rows whose name is re-derived from the listed text:
-# (season, page, row) of the fix an earlier draft applied to its 2018 table.
-NAME_FIX_ROWS = [(2018, 1, 3)]
-
-
-def apply_name_fix(salaries: DataFrame, rows=NAME_FIX_ROWS, col: str = "name") -> DataFrame:
-    """Overwrite ``col`` in hand-picked rows with the listed name before its
-    first comma; every other row passes unchanged."""
-    from panelkit.functions.text import strip_after_comma
-
-    picked = None
-    for y, p, r in rows:
-        c = (F.col("year") == y) & (F.col("page_no") == p) & (F.col("row_no") == r)
-        picked = c if picked is None else picked | c
-    return update_where(salaries, picked, col, strip_after_comma("name_raw"))
-
-
 # --- integrity rules for delivered box-score stints ---------------------------
 
 MADE_ATTEMPTED = [
@@ -192,16 +174,12 @@ def stint_rule_checks(df: DataFrame) -> DataFrame:
 
 
 def validate_stints(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(passed, violations)``: rows breaking no rule, unchanged, and one row
-    per distinct delivery (key and load time) and broken rule."""
+    """``(passed, broken)``: rows breaking no rule, unchanged, and each distinct
+    broken row, whole, once per ``rule`` that it breaks."""
     checked = stint_rule_checks(df)
     passed = checked.where(F.size("_broken") == 0).drop("_broken")
-    violations = (
-        checked.where(F.size("_broken") > 0)
-        .select("slug", "year", "team", "loaded_at", F.explode("_broken").alias("rule"))
-        .dropDuplicates(["slug", "year", "team", "loaded_at", "rule"])
-    )
-    return passed, violations
+    broken = checked.where(F.size("_broken") > 0).withColumn("rule", F.explode("_broken")).drop("_broken").distinct()
+    return passed, broken
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

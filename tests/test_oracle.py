@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_dir, duck
 from panelkit import jobs
-from panelkit.plans import audits, dataset, profiles_sql, salaries, stats, teams
+from panelkit.plans import audits, dataset, pay, profiles_sql, salaries, stats, teams
 
 CASES = {
     "season_stats": stats.SEASON_STATS_SQL,
@@ -61,6 +61,10 @@ CASES = {
     "win_shares_share_scatter_grid": profiles_sql.WIN_SHARES_SHARE_SCATTER_GRID_SQL,
     "win_shares_vorp_scatter_grid": profiles_sql.WIN_SHARES_VORP_SCATTER_GRID_SQL,
     "flagship_preview": profiles_sql.FLAGSHIP_PREVIEW_SQL,
+    "star_pay_by_season": pay.STAR_PAY_BY_SEASON_SQL,
+    "traded_player_share_gap": pay.TRADED_PLAYER_SHARE_GAP_SQL,
+    "correct_salary_names": pay.CORRECT_SALARY_NAMES_SQL,
+    "publish_flagship": f"SELECT * FROM ({dataset.SALARY_SHARE_DATASET_SQL}) WHERE year = {dataset.HOLDOUT_SEASON}",
     "team_share_by_season": teams.TEAM_SHARE_BY_SEASON_SQL,
 }
 
