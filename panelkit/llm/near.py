@@ -9,9 +9,10 @@ A bucket with few classes is compared pair by pair. In a large one, the classes
 get a typical sketch, the most frequent value of each register, and all are
 compared with one hub, the class nearest to it. Classes that are similar to each
 other, but not by way of the hub, agree in registers in which they differ from
-the typical sketch, so each such register becomes a new bucket. Those are a
-text's own parts, so few buckets stay large, and the work stays in proportion to
-the number of documents however large a group is.
+the typical sketch, so each such register becomes a new bucket. If its bucket was
+large before, it splits the group instead. Buckets whose classes are connected
+already are left out, so copies of one text are done after their hub; families
+of copies of copies take more rounds and more buckets per class.
 """
 
 from __future__ import annotations
@@ -142,33 +143,53 @@ def _similar(least: float):
     return kept
 
 
-def candidate_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a < b) of classes that share a bucket. ``members`` has id and key."""
-    found, spent = None, None
+def connecting_links(members: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b, similarity) that connect all classes which chains of similar
+    ones connect. ``members`` has the id and key of each class in a bucket.
+
+    Classes that earlier links connect are one part, and only classes of
+    different parts are compared."""
+    links, spent = None, None
+    members = members.select("id", "key", F.lit(False).alias("split"), F.col("id").alias("part"))
     while True:
-        members = materialize(members)
-        buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        members = materialize(members.join(buckets, "key"))
+        buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                             F.bit_xor(F.xxhash64("id")).alias("all"))
+        members = materialize(members.join(buckets.where("low < high").select("key", "n", "all"), "key"))
         small, large = members.where(F.col("n") <= BUCKET), members.where(F.col("n") > BUCKET)
-        other = small.select("key", F.col("id").alias("b"))
-        pairs = small.select("key", F.col("id").alias("a")).join(other, "key").where("a < b").select("a", "b")
+        other = small.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
+        pairs = small.select("key", F.col("id").alias("a"), "part").join(other, "key").where("a < b and part <> part_b").select("a", "b")
         more = not large.isEmpty()
         if more:
-            # Buckets with the same most frequent member are one group.
+            # Buckets with the same most frequent member are one group; of those split from a group, only equal ones.
             times = large.groupBy("id").agg(F.count(F.lit(1)).alias("times"))
-            named = large.join(times, "id").groupBy("key").agg(F.max(F.struct("times", "id")).alias("group"))
-            inside = materialize(large.join(named, "key").select("id", "group").distinct())
-            own = materialize(_keyed(inside.groupBy("id").agg(F.max("group")["id"].alias("group")), sketches))
+            named = large.where("not split").join(times, "id").groupBy("key").agg(F.max(F.struct("times", "id"))["id"].alias("name"))
+            group = F.when(F.col("split"), F.col("all")).otherwise(F.xxhash64("name"))
+            inside = materialize(large.join(named, "key", "left").select("id", "part", group.alias("group")).distinct())
+            own = materialize(_keyed(inside.select("id", "group"), table))
             hubs = own.groupBy("group").agg(F.min_by("id", F.struct("apart", "id")).alias("hub"))
-            spokes = inside.select("id", F.col("group.id").alias("group")).join(hubs, "group").where("id <> hub")
+            spokes = inside.select("id", "group").join(hubs, "group").where("id <> hub")
             pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
-        pairs = materialize(pairs.distinct())
-        found = pairs if found is None else found.union(pairs)
+        found = materialize(_verified(materialize(pairs.distinct()), table, similarity))
+        links = found if links is None else links.union(found)
         if not more:
-            return found.distinct()
+            return links
         keys = large.select("key").distinct()
-        spent = keys if spent is None else spent.union(keys)
-        members = own.select("id", F.explode("keys").alias("key")).join(spent, "key", "left_anti")
+        spent = materialize(keys if spent is None else spent.union(keys).distinct())
+        # A key that had a large bucket before splits the group instead.
+        fresh = own.select("id", "group", F.explode("keys").alias("key")).join(
+            spent.select(F.col("key").alias("used")), F.col("key") == F.col("used"), "left")
+        split = F.col("used").isNotNull()
+        fresh = fresh.select("id", F.when(split, F.xxhash64("group", "key")).otherwise(F.col("key")).alias("key"), split.alias("split"))
+        parts = connected_components(links).select(F.col("id").alias("linked"), "component")
+        members = fresh.distinct().join(parts, F.col("id") == F.col("linked"), "left").select(
+            "id", "key", "split", F.coalesce("component", "id").alias("part"))
+
+
+def _verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets are similar, with their similarity."""
+    pairs = _with_both(pairs, table, "sketch").mapInArrow(_agreeing(similarity - _MARGIN), "a long, b long")
+    return _with_both(materialize(pairs), table, "shingles").mapInArrow(
+        _similar(similarity), "a long, b long, similarity double")
 
 
 def _keyed(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -190,18 +211,15 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 
 def near_links(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """The classes of equal shingle sets (id, class), and the links between
-    classes (a, b, similarity)."""
+    """The classes of equal shingle sets (id, class), and links that connect
+    the similar ones (a, b, similarity)."""
     named = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").where("doc_id is not null")
     table = materialize(named.mapInArrow(
         _sketches(words), "id long, n long, digest long, bands array<long>, sketch binary, shingles binary")).where("n > 0")
     firsts = materialize(table.groupBy("n", "digest").agg(F.min("id").alias("class")))
     classes = table.select("id", "n", "digest").join(firsts, ["n", "digest"]).select("id", "class")
     members = table.join(firsts.select(F.col("class").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("key"))
-    pairs = candidate_pairs(members.distinct(), table)
-    pairs = _with_both(pairs, table, "sketch").mapInArrow(_agreeing(similarity - _MARGIN), "a long, b long")
-    links = _with_both(materialize(pairs), table, "shingles").mapInArrow(
-        _similar(similarity), "a long, b long, similarity double")
+    links = connecting_links(members.distinct(), table, similarity)
     return classes, links
 
 

@@ -56,6 +56,20 @@ def test_near_copies_match_all_pairs(documents, words):
     assert sum(found[i] != n for i, n in enumerate(name)) <= 2
 
 
+def test_copies_of_copies_match_all_pairs(documents):
+    r = random.Random(5)
+    family = [[r.randrange(10**6) for _ in range(400)]]
+    while len(family) < 3000:
+        copy = list(r.choice(family))
+        for _ in range(r.randint(1, 7)):
+            copy[r.randrange(400)] = r.randrange(10**6)
+        family.append(copy)
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(documents([" ".join(map(str, t)) for t in family])).collect()}
+    sets = [{tuple(t[i:i + 5]) for i in range(396)} for t in family]
+    apart = ((i, j) for i in range(3000) for j in range(i) if found[i] != found[j])
+    assert not any(len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) for i, j in apart)
+
+
 def test_shared_passages_match_all_windows(documents, words):
     passage, texts = words(1, 60), []
     for i in range(30):
