@@ -34,7 +34,8 @@ RANK, EXTRA = 32, 8
 BLOCK = 1_000
 #: Words between the starts of compared passages.
 STRIDE = 4
-COSINE = 0.7
+#: Reworded items may be far from the original: the word count does the filtering.
+COSINE = 0.0
 #: Shares of an item's words that its common subsequence with a passage needs:
 #: alone, and where the answer is complete.
 VERBATIM, REWORDED = 0.8, 0.6
@@ -42,6 +43,8 @@ VERBATIM, REWORDED = 0.8, 0.6
 PASSAGE = 32
 #: Words searched at a time.
 _PART = 100_000
+#: Word counts held at a time.
+_COUNTS = 8_000_000
 
 _NUMBERED = "doc_id long, words binary, term long, sums array<double>"
 
@@ -215,18 +218,21 @@ class Search:
             at, to = at[enough], to[enough]
             passages = running[to] - running[at]
             passages /= np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-6)[:, None]
-            hit, which = np.nonzero(passages @ rows >= COSINE)
-            hit, which = at[hit], members[which]
-            # The words around the hit that are in the item: no fewer than the common subsequence.
-            span = (size + 2 * apart) * STRIDE
-            first = np.maximum(hit - apart, begin[of[hit]]) * STRIDE
-            count = np.zeros(len(hit), np.int32)
-            for i in range(span):
-                p = first + i
-                inside = p < last[hit] * STRIDE
-                count += self.holds[which, padded[np.minimum(p, len(padded) - 1)]] & inside
-            good = count >= REWORDED * self.sizes[which]
-            out.append((of[hit[good]], (hit[good] - begin[of[hit[good]]]) * STRIDE, which[good]))
+            # The words around a passage that are in an item: no fewer than the common subsequence.
+            first = np.maximum(at - apart, begin[of[at]])
+            stop = np.minimum(first + size + 2 * apart, last[at])
+            some = max(1, _COUNTS // len(running))
+            for i in range(0, len(members), some):
+                part = members[i:i + some]
+                holds = np.ascontiguousarray(self.holds[part].T)
+                counts = np.zeros((len(running), len(part)), np.int32)
+                for k in range(STRIDE):
+                    counts[1:] += holds[padded[k::STRIDE]]
+                np.cumsum(counts, axis=0, out=counts)
+                good = counts[stop] - counts[first] >= REWORDED * self.sizes[part]
+                hit, which = np.nonzero(good & (passages @ rows[:, i:i + some] >= COSINE))
+                hit = at[hit]
+                out.append((of[hit], (hit - begin[of[hit]]) * STRIDE, part[which]))
         return tuple(np.concatenate(x) for x in zip(*out))
 
     def share(self, which: int, passage: list[int]) -> float:

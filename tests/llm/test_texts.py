@@ -77,3 +77,16 @@ def test_leaks_and_paraphrases(spark, documents, odd, words):
     assert decontamination.find_leaks(odd, benchmark).count() == 0
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(odd.limit(0), benchmark).count() == 0
+
+
+def test_items_with_a_third_of_their_words_replaced(words):
+    items = [decontamination.Item(i, w := words(i, 32), w[24:]) for i in range(40)]
+    terms = sorted({w for item in items for w in item.words})
+    vectors = np.random.default_rng(1).normal(size=(len(terms) + 1, 32)).astype(np.float32)
+    vectors[-1] = 0
+    search, number = decontamination.Search(items, terms, vectors), {t: i for i, t in enumerate(terms)}
+    texts = []
+    for i, item in enumerate(items):
+        reworded = [items[(i + k + 1) % 40].words[k] if k % 2 and k < 22 else w for k, w in enumerate(item.words)]
+        texts.append(np.array([len(terms)] * 40 + [number[w] for w in reworded] + [len(terms)] * 40, np.int32).tobytes())
+    assert {(text, item) for text, item, _ in search.leaks(texts)} == {(i, i) for i in range(40)}
