@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from conftest import data_dir, duck
+from landed import data_dir, duck
 from panelkit import jobs
 from panelkit.plans.dataset import SALARY_SHARE_DATASET_SQL, TRAINING_SPLIT_SQL
 from panelkit.plans.teams import team_share_by_season

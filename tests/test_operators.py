@@ -123,7 +123,7 @@ def test_extract_html_table_and_page_count(spark):
 def test_quantile_bins_agree_with_quartile_counts(spark):
     """Labelling rows by quartile and counting them gives the per-bin counts of
     the quartile profile over the training split."""
-    from conftest import data_dir
+    from landed import data_dir
     from panelkit import jobs
     from panelkit.operators.profiling import quartile_counts
 

@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir, duck
+from landed import data_dir, duck
 from panelkit import jobs
 from panelkit.plans import audits, dataset, pay, profiles_sql, salaries, stats, teams
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from landed import data_dir
 from panelkit import jobs
 from panelkit.plans import audits, pay
 from panelkit.plans.storage import read_csv, work_path

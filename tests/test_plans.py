@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import data_dir
+from landed import data_dir
 from panelkit import jobs
 
 

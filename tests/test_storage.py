@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed import data_dir
 from panelkit.plans import storage as sto
 from panelkit.sources.schemas import BASIC_STINTS
 from panelkit.sources.tables import read_table
