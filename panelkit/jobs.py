@@ -18,7 +18,7 @@ from panelkit.operators.shaping import preview
 from panelkit.operators.versions import current_stints
 from panelkit.plans import audits as au
 from panelkit.plans import dataset as ds
-from panelkit.plans import pay
+from panelkit.plans import history, links, model, pay, summaries
 from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
@@ -192,6 +192,11 @@ def traded_player_share_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        salary_table_from_pages(spark, tables_dir), cap_table(spark, tables_dir))
 
 
+def link_salaries_to_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player whom each line of the salary listing belongs to."""
+    return links.link_salaries(salary_table_from_pages(spark, tables_dir), current_stints(_bas(spark, tables_dir)))
+
+
 def name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.name_keys(_bas(spark, tables_dir), _adv(spark, tables_dir), salary_table_from_pages(spark, tables_dir))
 
@@ -252,6 +257,30 @@ def flagship_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(salary_share_dataset(spark, tables_dir), ["year", "name", "team", "salary"], 5)
 
 
+def _seasons_of(spark: SparkSession, tables_dir: str, seasons: list[int]) -> DataFrame:
+    """The dataset's rows of some seasons; no other season is read."""
+    adv, bas, pages = (t(spark, tables_dir).where(F.col("year").isin(seasons)) for t in (_adv, _bas, _pages))
+    return ds.salary_share_dataset(st.season_stats(adv, bas), sal.salary_table(pages), cap_table(spark, tables_dir))
+
+
+def flagship_late_data_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How data that arrived after the snapshot changed each season."""
+    return history.late_data_effect(_adv(spark, tables_dir), _bas(spark, tables_dir), _pages(spark, tables_dir),
+                                    cap_table(spark, tables_dir))
+
+
+def season_range_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The median share of the cap over every run of training seasons. Only seasons
+    that have changed since the last call are read."""
+    path = sto.work_path(spark, "salary_share_summaries", tables_dir)
+    stint, page = [*STINT_KEY, "loaded_at"], ["page_id", "http_status", "fetched_at"]
+    deliveries = [(_adv(spark, tables_dir), stint), (_bas(spark, tables_dir), stint), (_pages(spark, tables_dir), page)]
+    summaries.refresh_summaries(
+        path, summaries.season_stamps(deliveries, cap_table(spark, tables_dir)),
+        lambda seasons: ds.training_split(_seasons_of(spark, tables_dir, seasons))[0].select("year", F.col(RESPONSE).alias("value")))
+    return summaries.range_medians(spark.read.parquet(path), RESPONSE)
+
+
 # --- audits of the joins ------------------------------------------------------
 
 def joined_rows_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +433,25 @@ def salary_share_holdout_predictions(spark: SparkSession, tables_dir: str) -> Da
                        (F.col(RESPONSE) - F.col("predicted")).alias("residual"))
 
 
+def predictor_drop_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the regression predicts left-out seasons better without one of its
+    predictors."""
+    return model.predictor_drop_effect(_training(spark, tables_dir, "year", RESPONSE, *REGRESSION_PREDICTORS),
+                                       RESPONSE, REGRESSION_PREDICTORS)
+
+
+def salary_share_from_all_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted shares of the cap for every player of the held-out season, from
+    all statistics."""
+    return model.share_from_all_statistics(*ds.training_split(materialize(salary_share_dataset(spark, tables_dir))), RESPONSE)
+
+
+def next_season_share_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast shares of the cap for the season after the last training season."""
+    train = _training(spark, tables_dir, "name", "year", "team", RESPONSE, *REGRESSION_PREDICTORS)
+    return model.next_season_forecast(train, RESPONSE, REGRESSION_PREDICTORS, ds.HOLDOUT_SEASON - 1)
+
+
 def holdout_rmse(predictions: DataFrame) -> DataFrame:
     """Root-mean-square and mean absolute residual over the non-null
     residuals, with their count: one row, from one partial aggregate."""
@@ -479,15 +527,9 @@ def rebuild_flagship_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = sto.work_path(spark, "salary_share_dataset", tables_dir)
     if not sto.path_exists(spark, path):
         sto.store_dataset(salary_share_dataset(spark, tables_dir), path)
-    season = F.col("year") == REBUILD_SEASON
-    fresh = ds.salary_share_dataset(
-        st.season_stats(_adv(spark, tables_dir).where(season), _bas(spark, tables_dir).where(season)),
-        sal.salary_table(_pages(spark, tables_dir).where(season)),
-        cap_table(spark, tables_dir),
-    )
-    sto.replace_season(fresh, path, REBUILD_SEASON)
+    sto.replace_season(_seasons_of(spark, tables_dir, [REBUILD_SEASON]), path, REBUILD_SEASON)
     stored = spark.read.parquet(path).select(*ds.DATASET_COLUMNS)
-    return stored.where(season)
+    return stored.where(F.col("year") == REBUILD_SEASON)
 
 
 # --- streams ---------------------------------------------------------------------

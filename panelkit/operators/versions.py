@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,18 @@ def latest_versions(
     return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
+def versions_as_of(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
+                   states: Mapping[str, Column], state: str = "state") -> DataFrame:
+    """The rows that :func:`latest_versions` keeps in several states of a table.
+
+    ``states`` maps the name of a state to the condition for a row to have been
+    there. All states come from one scan and one shuffle; each row of the result
+    names its state, so a version that is current in two of them stands there
+    twice."""
+    there = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in states.items()]))
+    return latest_versions(df.withColumn(state, F.explode(there)), [*keys, state], order_by)
+
+
 def current_rows(df: DataFrame, keys: Sequence[str] = STINT_KEY, loaded_at: str = "loaded_at") -> DataFrame:
     """One row per stint key, the one with the latest ``loaded_at``. Rows equal
     in key and load time are copies of one delivery, so any of them serves."""

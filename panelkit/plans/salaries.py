@@ -7,14 +7,16 @@ explode, so the parse scales with the number of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.text import parse_currency, parse_whole_number, season_end_year, strip_after_comma
 from panelkit.operators.combine import append_rows
 from panelkit.operators.shaping import drop_header_rows
-from panelkit.operators.versions import latest_versions
+from panelkit.operators.versions import latest_versions, versions_as_of
 from panelkit.sources.markup import has_table_row, page_count, table_records
 
 PAGE_KEY = ["year", "page_no"]
@@ -25,12 +27,17 @@ SALARY_COLUMNS = {"RK": "rk", "NAME": "name_raw", "TEAM": "team", "SALARY": "sal
 LATER_CAPS = [(2019, 101869000), (2020, 109140000)]
 
 
+def latest_fetch() -> list[Column]:
+    """The order of a page's fetches: latest first, ties to the larger id."""
+    return [F.col("fetched_at").desc(), F.col("page_id").desc()]
+
+
 def _winning_fetches(good: DataFrame) -> DataFrame:
     """``(year, page_id)`` of the latest good fetch of each listing page (ties
     on ``fetched_at`` go to the larger ``page_id``), chosen from the fetch
     metadata alone: a partial top-1 per map task and one small row per page."""
     meta = good.select(*PAGE_KEY, "fetched_at", "page_id")
-    winners = latest_versions(meta, PAGE_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    winners = latest_versions(meta, PAGE_KEY, latest_fetch())
     return winners.select("year", "page_id")
 
 
@@ -65,6 +72,16 @@ def salary_rows(fetches: DataFrame) -> DataFrame:
     return current.drop("page_id")
 
 
+def salary_rows_as_of(fetches: DataFrame, states: Mapping[str, Column]) -> DataFrame:
+    """:func:`salary_rows` in several states of the fetch table, named by ``state``
+    (see :func:`~panelkit.operators.versions.versions_as_of`). Each page is parsed
+    once, whatever the number of states."""
+    good = fetches.where(F.col("http_status") == GOOD_STATUS)
+    rows = table_records(good, ["page_id", *PAGE_KEY], SALARY_COLUMNS)
+    winners = versions_as_of(good.select(*PAGE_KEY, "fetched_at", "page_id"), PAGE_KEY, latest_fetch(), states)
+    return rows.join(winners.select("year", "page_id", "state"), ["year", "page_id"]).drop("page_id")
+
+
 def typed_salaries(rows: DataFrame) -> DataFrame:
     """Listing rows typed: repeated header rows dropped, ``name`` the listed
     name before its first comma and ``salary`` the parsed amount (null when the

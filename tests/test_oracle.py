@@ -11,7 +11,7 @@ import pytest
 
 from landed import data_dir, duck
 from panelkit import jobs
-from panelkit.plans import audits, dataset, pay, profiles_sql, salaries, stats, teams
+from panelkit.plans import audits, dataset, history, links, pay, profiles_sql, salaries, stats, teams
 
 CASES = {
     "season_stats": stats.SEASON_STATS_SQL,
@@ -66,6 +66,8 @@ CASES = {
     "correct_salary_names": pay.CORRECT_SALARY_NAMES_SQL,
     "publish_flagship": f"SELECT * FROM ({dataset.SALARY_SHARE_DATASET_SQL}) WHERE year = {dataset.HOLDOUT_SEASON}",
     "team_share_by_season": teams.TEAM_SHARE_BY_SEASON_SQL,
+    "flagship_late_data_effect": history.LATE_DATA_EFFECT_SQL,
+    "link_salaries_to_players": links.LINK_SALARIES_SQL,
 }
 
 
