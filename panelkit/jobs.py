@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import profiling as prof
-from panelkit.operators.combine import zip_by_position
+from panelkit.operators.combine import join_on_name_age, zip_by_position
 from panelkit.operators.positions import materialize
 from panelkit.operators.quantiles import approx_quantiles, exact_quantiles
 from panelkit.operators.regression import least_squares, predict
@@ -106,14 +106,7 @@ def name_age_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     rng = F.col("year").between(st.FIRST_SEASON, DRAFT_LAST_SEASON)
     adv = st.collapse_advanced(current_stints(_adv(spark, tables_dir).where(rng)))
     tot = st.collapse_basic(current_stints(_bas(spark, tables_dir).where(rng)), carry="sum")
-    a, b = adv.alias("a"), tot.alias("b")
-    cond = (F.col("a.name") == F.col("b.name")) & (F.col("a.year") == F.col("b.year")) & (
-        F.col("a.age") == F.col("b.age").cast("double")
-    )
-    rest_a = [c for c in adv.columns if c not in ("name", "year", "age")]
-    rest_b = [c for c in tot.columns if c not in ("name", "year", "age")]
-    return a.join(b, cond).select("a.name", "a.year", "a.age", *[f"a.{c}" for c in rest_a],
-                                  *[f"b.{c}" for c in rest_b])
+    return join_on_name_age(adv, tot)
 
 
 def zip_feeds_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +485,7 @@ def current_salary_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = _pages(spark, tables_dir).where(F.col("http_status") == sal.GOOD_STATUS)
     good = good.select("year", "page_no", "page_id", "url", "fetched_at", "html")
     return sto.upsert_latest(spark, good, sto.work_path(spark, "salary_pages_current", tables_dir), sal.PAGE_KEY,
-                             [F.col("fetched_at").desc(), F.col("page_id").desc()])
+                             sal.latest_fetch(), document="html", row_id="page_id")
 
 
 def validate_basic_stints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions.text import normalize_name
 from panelkit.operators.positions import with_row_positions
+from panelkit.sources.tables import from_records
 
 
 def join_with_suffixes(
@@ -35,17 +36,16 @@ def lookup_join(
     dim: DataFrame,
     key: str,
     value: str,
-    order_by: Column | str,
+    order_by: Column | str | None = None,
     alias: str | None = None,
 ) -> DataFrame:
-    """Attach ``dim.value`` by ``key``. Where ``dim`` repeats a key, the row
-    last in ``order_by`` wins; a miss gives null; the row count never changes.
-
-    ``dim`` is first reduced to one row per key, so its size is bounded by the
-    key domain; Spark broadcasts it when its estimated size is under the
-    broadcast threshold and shuffle-joins it otherwise."""
-    order = F.col(order_by) if isinstance(order_by, str) else order_by
-    one = dim.groupBy(key).agg(F.max_by(F.col(value), order).alias(alias or value))
+    """Attach ``dim.value`` by ``key``; a miss gives null and the row count never
+    changes. Where ``dim`` repeats a key, give ``order_by``: the row last in it wins."""
+    if order_by is None:
+        one = dim.select(key, F.col(value).alias(alias or value))
+    else:
+        order = F.col(order_by) if isinstance(order_by, str) else order_by
+        one = dim.groupBy(key).agg(F.max_by(F.col(value), order).alias(alias or value))
     return df.join(one, key, "left")
 
 
@@ -64,7 +64,7 @@ def append_rows(
     sch = schema or T.StructType([f for f in df.schema.fields if f.name != order_col])
     with_pos = T.StructType(sch.fields + [T.StructField("_position", T.LongType())])
     data = [tuple(r.get(f.name) for f in sch.fields) + (i,) for i, r in enumerate(rows)]
-    extra = spark.createDataFrame(data, with_pos).select(
+    extra = from_records(spark, data, with_pos).select(
         *sch.names,
         F.struct(F.lit(1).alias("source"), F.col("_position").alias("position")).alias(order_col),
     )

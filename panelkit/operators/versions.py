@@ -26,6 +26,15 @@ def latest_versions(
     return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
+def latest_documents(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
+                     document: str, row_id: str) -> DataFrame:
+    """:func:`latest_versions` of rows that carry a whole ``document``. The rows are
+    chosen without it and then picked by their unique ``row_id``, so that documents are
+    neither sorted nor, where the ids fit in a broadcast, moved."""
+    chosen = latest_versions(df.drop(document), keys, order_by).select(row_id)
+    return df.join(chosen, row_id, "left_semi").select(*df.columns)
+
+
 def versions_as_of(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
                    states: Mapping[str, Column], state: str = "state") -> DataFrame:
     """The rows that :func:`latest_versions` keeps in several states of a table.

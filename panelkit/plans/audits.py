@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import normalize_name
+from panelkit.operators.collapse import group_share, group_size
 from panelkit.operators.profiling import null_counts, value_counts
 from panelkit.operators.versions import COMBINED_TEAM, current_rows, current_stints
 from panelkit.plans.dataset import salary_keys
@@ -107,11 +108,7 @@ def stint_version_changes(basic_stints: DataFrame) -> DataFrame:
 
 def traded_player_seasons(basic_stints: DataFrame) -> DataFrame:
     """Player-seasons (raw name) made of two or more team stints."""
-    return (
-        current_stints(basic_stints).groupBy("name", "year")
-        .agg(F.count(F.lit(1)).alias("n_stints"))
-        .where(F.col("n_stints") >= 2)
-    )
+    return group_size(current_stints(basic_stints), ["name", "year"], min_count=2, alias="n_stints")
 
 
 def unparsed_salary_amounts(salaries: DataFrame) -> DataFrame:
@@ -126,8 +123,7 @@ def ragged_salary_rows(rows: DataFrame) -> DataFrame:
 
 def stint_minute_shares(advanced_stints: DataFrame) -> DataFrame:
     """Each current stint's minutes, its (raw name, year) total and its share."""
-    from panelkit.operators.collapse import group_share
-
+    
     cur = current_stints(advanced_stints).select("slug", "name", "year", "team", "minutes_played")
     out = group_share(cur, ["name", "year"], "minutes_played", "minutes_played_total", "proportion")
     return out.select("slug", "name", "year", "team", "minutes_played", "minutes_played_total", "proportion")

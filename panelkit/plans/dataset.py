@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import normalize_name
+from panelkit.operators.combine import join_on_normalized_key, lookup_join
 from panelkit.operators.shaping import filter_min_exposure, holdout_split, share_of_cap
 from panelkit.sources.schemas import ADVANCED_MEASURE_COLUMNS, BASIC_COUNT_COLUMNS
 
@@ -52,9 +53,9 @@ def paid_player_seasons(stats: DataFrame, salaries: DataFrame, caps: DataFrame)
     collapse, so the aggregate's partitioning cannot be reused. A very hot key
     is split by AQE's skew-join handling. The cap table has one row per
     season, so it is broadcast."""
-    s = stats.withColumn("name", normalize_name("name"))
-    pay = salary_keys(salaries).select(F.col("key").alias("name"), "year", "team", "salary")
-    joined = s.join(pay, ["name", "year"], "inner").join(F.broadcast(caps), "year", "left")
+    pay = salaries.where(F.col("name").isNotNull()).select("name", "year", "team", "salary")
+    joined = join_on_normalized_key(stats, pay).drop("name").withColumnRenamed("key", "name")
+    joined = lookup_join(joined, F.broadcast(caps), "year", "cap")
     return joined.withColumn("salary_prop", share_of_cap("salary", "cap")).withColumnRenamed("age_y", "age")
 
 

@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.combine import union_by_name
 from panelkit.operators.positions import materialize
 from panelkit.operators.quantiles import group_median
+from panelkit.operators.shaping import with_constant
 from panelkit.operators.versions import COMBINED_TEAM, versions_as_of
 from panelkit.plans.dataset import SALARY_SHARE_DATASET_SQL, salary_share_dataset
 from panelkit.plans.salaries import salary_rows_as_of, typed_salaries
@@ -46,9 +48,9 @@ def late_data_effect(advanced_stints: DataFrame, basic_stints: DataFrame, fetche
         adv, bas, rows = (t.where(F.col("state") == state).drop("state") for t in (advanced, basic, listed))
         share = F.col("salary_prop")
         return salary_share_dataset(season_stats(adv, bas), typed_salaries(rows), caps).select(
-            "year", F.lit(state).alias("state"), *[(share if s == state else F.lit(None).cast("double")).alias(s) for s in STATES])
+            "year", *[(share if s == state else F.lit(None).cast("double")).alias(s) for s in STATES])
 
-    both = materialize(shares("then").union(shares("now")))
+    both = materialize(union_by_name([with_constant(shares(s), "state", s) for s in STATES]))
     out = both.groupBy("year").agg(*[F.count_if(F.col("state") == s).alias(f"rows_{s}") for s in STATES])
     for s in STATES:
         out = out.join(group_median(both, ["year"], s, f"median_share_{s}"), "year", "left")

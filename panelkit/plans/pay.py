@@ -65,7 +65,7 @@ def name_corrections(salaries: DataFrame, feed_names: DataFrame) -> DataFrame:
     A key that no feed has is matched with a feed key that is never listed: same
     surname, and statistics in every season of the listing, two at least. Only
     matches that are the one choice for both sides count. The join is between
-    distinct unmatched names of one surname, not between their rows."""
+    distinct unmatched names of one surname in one season, not between their rows."""
     def seasons(rows: DataFrame, key: str) -> DataFrame:
         return rows.where("name is not null").groupBy(normalize_name("name").alias(key)).agg(
             F.collect_set("year").alias(f"{key}_years"))
@@ -75,7 +75,8 @@ def name_corrections(salaries: DataFrame, feed_names: DataFrame) -> DataFrame:
     lost = listed.join(known, same, "left_anti").where(F.size("name_key_years") >= 2)
     free = known.join(listed, same, "left_anti")
     fits = materialize(
-        lost.withColumn("surname", _surname("name_key")).join(free.withColumn("surname", _surname("correct_key")), "surname")
+        lost.select("*", _surname("name_key").alias("surname"), F.array_min("name_key_years").alias("season"))
+        .join(free.select("*", _surname("correct_key").alias("surname"), F.explode("correct_key_years").alias("season")), ["surname", "season"])
         .where(F.size(F.array_except("name_key_years", "correct_key_years")) == 0).select("name_key", "correct_key"))
     once = [fits.groupBy(side).agg(F.count(F.lit(1)).alias("n")).where("n = 1") for side in ("name_key", "correct_key")]
     return fits.join(once[0], "name_key", "left_semi").join(once[1], "correct_key", "left_semi").select("name_key", "correct_key")

@@ -41,17 +41,6 @@ def _winning_fetches(good: DataFrame) -> DataFrame:
     return winners.select("year", "page_id")
 
 
-def current_pages(fetches: DataFrame) -> DataFrame:
-    """The latest good fetch of each listing page; failed fetches never win.
-
-    The fetches are semi-joined to the winners on ``(year, page_id)``
-    (``page_id`` is unique per fetch; joining on the season too lets a season
-    filter reach both scans). Version selection never sorts documents."""
-    good = fetches.where(F.col("http_status") == GOOD_STATUS)
-    keys = ["year", "page_id"]
-    return good.join(_winning_fetches(good), keys, "left_semi").select(*fetches.columns)
-
-
 def listing_rows(pages: DataFrame) -> DataFrame:
     """All table rows (headers included) of already-current pages, with cell
     counts: ``year, page_no, row_no, n_cells, n_header, ragged, rk, name_raw,
@@ -110,9 +99,10 @@ def page_manifest(fetches: DataFrame) -> DataFrame:
     """Every page a season's listing should have, and whether a good fetch of
     it exists. The page count comes from the current fetch of page 1; page k
     lives at page 1's URL followed by ``page/k``."""
-    first = current_pages(fetches.where(F.col("page_no") == 1)).select(
-        "year", F.col("url").alias("_url"), page_count("html").alias("_n")
-    ).where(F.col("_n") >= 1)
+    listings = fetches.where((F.col("page_no") == 1) & (F.col("http_status") == GOOD_STATUS))
+    # Counts are read where the pages lie, so that no document is joined.
+    counted = listings.select("year", "page_id", F.col("url").alias("_url"), page_count("html").alias("_n"))
+    first = counted.join(_winning_fetches(listings), ["year", "page_id"], "left_semi").where(F.col("_n") >= 1)
     pages = first.select("year", "_url", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("page_no"))
     fetched = (
         fetches.where(F.col("http_status") == GOOD_STATUS)

@@ -20,7 +20,7 @@ from panelkit.operators.collapse import (
     weighted_means,
 )
 from panelkit.operators.combine import join_with_suffixes
-from panelkit.operators.shaping import select_numeric
+from panelkit.operators.shaping import drop_columns, select_numeric
 from panelkit.operators.versions import current_stints
 from panelkit.sources.schemas import ADVANCED_MEASURE_COLUMNS, BASIC_COUNT_COLUMNS
 
@@ -38,7 +38,7 @@ def collapse_advanced(stints: DataFrame, key: str = "name", weight: str = "minut
     Measures are every numeric column other than the keys, age, games and
     minutes, so extra numeric columns of the feed are collapsed too."""
     keys = [key, "year"]
-    measures = select_numeric(stints.drop(*[k for k in keys if k in stints.columns]),
+    measures = select_numeric(drop_columns(stints, keys),
                               exclude=["age", "games_played", weight])
     return stints.groupBy(*keys).agg(
         *group_mean(["age"]),
@@ -58,7 +58,7 @@ def collapse_basic(
     carried as per-stint means (``carry="mean"``), or as sums with ``carry="sum"``
     (0 when all are null), the variant an earlier draft used."""
     keys = [key, "year"]
-    counts = select_numeric(stints.drop(*[k for k in keys if k in stints.columns]),
+    counts = select_numeric(drop_columns(stints, keys),
                             exclude=BASIC_MEAN_COLUMNS)
     carried = group_mean(BASIC_MEAN_COLUMNS) if carry == "mean" else group_sum(BASIC_MEAN_COLUMNS)
     return stints.groupBy(*keys).agg(*per_unit_rates(counts, exposure), *carried)

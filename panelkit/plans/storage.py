@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.positions import materialize
-from panelkit.operators.versions import latest_versions
+from panelkit.operators.versions import latest_documents, latest_versions
 
 PARTITION = "year"
 
@@ -61,16 +61,25 @@ def upsert_latest(
     path: str,
     keys: Sequence[str],
     order_by: Sequence[Column],
+    document: str | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into the stored table at ``path``: per key, the row
     first in ``order_by`` (latest) wins, whether stored or incoming. Returns
-    the stored table."""
+    the stored table. For rows that carry a whole ``document``, name it and their
+    ``row_id``: see :func:`~panelkit.operators.versions.latest_documents`."""
     schema = incoming.schema
-    batch = latest_versions(incoming, keys, order_by)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_documents(rows, keys, order_by, document, row_id) if document else latest_versions(rows, keys, order_by)
+
+    batch = latest(incoming)
     if path_exists(spark, path):
         seasons = batch.select(PARTITION).distinct()
         stored = read_stored(spark, path, schema).join(F.broadcast(seasons), PARTITION, "left_semi")
-        batch = latest_versions(stored.unionByName(batch), keys, order_by)
+        if document:  # a row that is delivered again
+            stored = stored.join(batch.select(row_id), row_id, "left_anti").select(*schema.names)
+        batch = latest(stored.unionByName(batch))
     # Written from a materialised copy: the merge reads the partitions it replaces.
     write_partitions(materialize(batch), path)
     return read_stored(spark, path, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.combine import union_by_name
-from panelkit.operators.shaping import rename_columns
+from panelkit.operators.shaping import cast_columns, rename_columns
 
 
 def season_folders(spark: SparkSession, root: str, season: str = "year") -> list[str]:
@@ -51,6 +51,6 @@ def read_season_files(spark: SparkSession, root: str, columns: T.StructType, ali
         kinds.setdefault(f.name, set()).add(f.dataType.simpleString())
     mixed = {c for c, types in kinds.items() if len(types) > 1}
     groups = [g.select(*[exact_cast(f.name, columns[f.name].dataType) if f.name in columns.names
-                         else F.col(f.name).cast("string").alias(f.name) if f.name in mixed else F.col(f.name)
-                         for f in g.schema]) for g in groups]
+                         else f.name for f in g.schema]) for g in groups]
+    groups = [cast_columns(g, {c: "string" for c in mixed if c in g.columns}) for g in groups]
     return union_by_name([spark.createDataFrame([], columns), *groups])

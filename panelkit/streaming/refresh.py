@@ -31,9 +31,6 @@ def latest_load() -> list[Column]:
     return [F.col("loaded_at").desc()]
 
 
-def latest_fetch() -> list[Column]:
-    return [F.col("fetched_at").desc(), F.col("page_id").desc()]
-
 CURRENT_PAGE_COLUMNS = ["year", "page_no", "page_id", "url", "fetched_at", "html"]
 
 
@@ -111,7 +108,7 @@ def pages_extract_stream(
         seasons = _seasons(good)
         if not seasons:
             return
-        pages = sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, latest_fetch())
+        pages = sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, sal.latest_fetch(), "html", "page_id")
         rows = sal.typed_salaries(sal.listing_rows(pages.where(F.col("year").isin(seasons))))
         for season in seasons:
             sto.replace_season(rows, rows_table, season)
@@ -176,7 +173,7 @@ def dataset_refresh_streams(
         if not seasons:
             return
         with lock:
-            sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, latest_fetch())
+            sto.upsert_latest(s, good, pages_table, sal.PAGE_KEY, sal.latest_fetch(), "html", "page_id")
             recompute(s, seasons)
 
     queries = []

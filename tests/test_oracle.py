@@ -44,6 +44,12 @@ CASES = {
     "validate_basic_stints": audits.VALIDATE_BASIC_STINTS_SQL,
     "name_keys": audits.NAME_KEYS_SQL,
     "upsert_basic_stints": audits.CURRENT_BASIC_STINTS_SQL,
+    "stream_basic_stints_upsert": audits.CURRENT_BASIC_STINTS_SQL,
+    "upsert_advanced_stints": audits.CURRENT_BASIC_STINTS_SQL.replace("basic_stints", "advanced_stints"),
+    "stream_salary_pages_extract": salaries.SALARY_TABLE_SQL,
+    "stream_salary_share_refresh": dataset.SALARY_SHARE_DATASET_SQL,
+    "flagship_csv_round_trip": dataset.SALARY_SHARE_DATASET_SQL,
+    "rebuild_flagship_season": f"SELECT * FROM ({dataset.SALARY_SHARE_DATASET_SQL}) WHERE year = {jobs.REBUILD_SEASON}",
     "read_season_range": profiles_sql.READ_SEASON_RANGE_SQL,
     "season_coverage_report": profiles_sql.SEASON_COVERAGE_REPORT_SQL,
     "median_share_by_season": profiles_sql.MEDIAN_SHARE_BY_SEASON_SQL,

@@ -46,3 +46,11 @@ def test_scans_read_only_needed_columns(spark):
 def test_collapse_is_partial_aggregate(spark):
     p = plan(jobs.collapse_basic_seasons(spark, data_dir("sf0.01")))
     assert "partial_sum" in p and "SortAggregate" not in p
+
+
+def test_documents_stay_out_of_exchanges(spark):
+    """Pages are counted, parsed and chosen without moving their documents."""
+    for job in (jobs.salary_page_manifest, jobs.salary_table_from_pages):
+        p = plan(job(spark, data_dir("sf0.01")))
+        moved = [block for block in p.split("\n\n") if "Exchange" in block.splitlines()[0]]
+        assert moved and not any("html" in block for block in moved)
