@@ -5,7 +5,9 @@ with the same set are one class from the start. Classes that share a band of
 their sketches are candidates, and candidates whose sets have a Jaccard
 similarity of at least the threshold are linked.
 
-A bucket with few classes is compared pair by pair. In a large one, the classes
+First every class is compared with the busiest member of each of its buckets, which
+connects most copies of one text. Then only classes that are not connected yet are
+compared: in a bucket with few classes pair by pair. In a large one, the classes
 get a typical sketch, the most frequent value of each register, and all are
 compared with one hub, the class nearest to it. Classes that are similar to each
 other, but not by way of the hub, agree in registers in which they differ from
@@ -149,8 +151,8 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
 
     Classes that earlier links connect are one part, and only classes of
     different parts are compared."""
-    links, spent = None, None
-    members = members.select("id", "key", F.lit(False).alias("split"), F.col("id").alias("part"))
+    links, spent = materialize(_verified(_spokes(members), table, similarity)), None
+    members = _in_parts(members.select("id", "key", F.lit(False).alias("split")), links)
     while True:
         buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
                                              F.bit_xor(F.xxhash64("id")).alias("all"))
@@ -170,7 +172,7 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
             spokes = inside.select("id", "group").join(hubs, "group").where("id <> hub")
             pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
         found = materialize(_verified(materialize(pairs.distinct()), table, similarity))
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         if not more:
             return links
         keys = large.select("key").distinct()
@@ -180,9 +182,27 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
             spent.select(F.col("key").alias("used")), F.col("key") == F.col("used"), "left")
         split = F.col("used").isNotNull()
         fresh = fresh.select("id", F.when(split, F.xxhash64("group", "key")).otherwise(F.col("key")).alias("key"), split.alias("split"))
-        parts = connected_components(links).select(F.col("id").alias("linked"), "component")
-        members = fresh.distinct().join(parts, F.col("id") == F.col("linked"), "left").select(
-            "id", "key", "split", F.coalesce("component", "id").alias("part"))
+        members = _in_parts(fresh.distinct(), links)
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Pairs of each class and the busiest member of each of its buckets: the one
+    that meets most others in all its buckets together. Copies of one text have few
+    different ones, the original as a rule, so one or two pairs a class connect most of
+    a large group before any bucket is compared pair by pair."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(members.join(sizes, "key"))
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = shared.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
+    return materialize(shared.join(hubs, "key").where("id <> hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+
+
+def _in_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Bucket members with the part that links have connected them to so far."""
+    parts = connected_components(links).select(F.col("id").alias("linked"), "component")
+    return members.join(parts, F.col("id") == F.col("linked"), "left").select(
+        "id", "key", "split", F.coalesce("component", "id").alias("part"))
 
 
 def _verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
