@@ -14,6 +14,7 @@ regard to what came before. Two things rest on that:
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -27,8 +28,13 @@ BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 _TWO_SPACES = re.compile(r"\s\s")
 CHUNK = 65_536
 OVERLAP = 256
-#: Spans remembered by a task.
-REMEMBERED = 1_000_000
+#: Where byte-level tokenizers also split: between a sign and a letter, but for the
+#: apostrophe of "it's". Texts in scripts without spaces are spliced there.
+SIGN_BOUNDARY = re.compile(r"(?<=\S) (?=\S)|(?<=[^\w\s'’])(?=[^\W\d_])")
+#: Characters whose spans are encoded in one call, whatever the size of a batch.
+PART = 1_000_000
+#: Spans remembered by a task, and the longest one that is.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class JsonVocabulary:
@@ -44,6 +50,8 @@ class JsonVocabulary:
         self.model = Tokenizer.from_file(path)
         self.model.no_truncation()
         self.model.no_padding()
+        splitter = json.loads(self.model.to_str())["pre_tokenizer"] or {}
+        self.boundary = SIGN_BOUNDARY if splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) else BOUNDARY
 
     def counts(self, texts: list[str]) -> list[int]:
         return [len(x) for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,6 +65,7 @@ class PieceVocabulary:
     """A sentencepiece model, which puts a space before every text itself."""
 
     lead = ""
+    boundary = BOUNDARY
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -95,7 +104,10 @@ class TokenCounter:
                 new = {s for g in groups for s in g}
             ordered = list(new)
             known.update(zip(ordered, self.vocabulary.counts(ordered)))
-        return [sum(map(known.__getitem__, g)) for g in groups]
+        counts = [sum(map(known.__getitem__, g)) for g in groups]
+        for long in (s for s in new if len(s) > LONGEST):
+            del known[long]
+        return counts
 
     def count_long(self, text: str) -> int:
         """Tokens of a text, spliced from overlapping chunks."""
@@ -108,7 +120,7 @@ class TokenCounter:
                 start = max(splice, end - overlap)
                 stop = min(len(text), end + self.chunk)
                 after = self.vocabulary.starts(text[start:stop]) + start
-                common = self.common_boundary(text, here, after, start, end)
+                common = self.common_boundary(text, here, after, start, end, self.vocabulary.boundary)
                 if common is None and start == splice:
                     # Not one boundary since the last splice: take it all as one chunk.
                     here, end = after, stop
@@ -120,20 +132,34 @@ class TokenCounter:
         return total + int(np.count_nonzero(here >= splice))
 
     @staticmethod
-    def common_boundary(text: str, here: np.ndarray, after: np.ndarray, start: int, end: int) -> int | None:
-        """The last isolated space in text[start:end] at which both encodings
-        start a token, at the space itself or right behind it."""
+    def common_boundary(text: str, here: np.ndarray, after: np.ndarray, start: int, end: int,
+                        boundary: re.Pattern = BOUNDARY) -> int | None:
+        """The last boundary in text[start:end] at which both encodings start a
+        token, at its space itself or right behind it."""
         shared = set(np.intersect1d(here, after).tolist())
         found = None
-        for m in BOUNDARY.finditer(text, start + 1, end):
-            if m.start() in shared or m.start() + 1 in shared:
+        for m in boundary.finditer(text, start + 1, end):
+            if m.start() in shared or m.end() in shared:
                 found = m.start()
         return found
 
     def count(self, texts: list[str]) -> list[int]:
-        short = [i for i, t in enumerate(texts) if len(t) <= self.chunk]
-        out = dict(zip(short, self.count_short([texts[i] for i in short])))
-        return [out[i] if i in out else self.count_long(t) for i, t in enumerate(texts)]
+        out, part, size = [0] * len(texts), [], 0
+        for i, text in enumerate(texts):
+            if len(text) > self.chunk:
+                out[i] = self.count_long(text)
+                continue
+            part.append(i)
+            size += len(text)
+            if size > PART:
+                self._count_part(texts, part, out)
+                part, size = [], 0
+        self._count_part(texts, part, out)
+        return out
+
+    def _count_part(self, texts: list[str], part: list[int], out: list[int]) -> None:
+        for i, n in zip(part, self.count_short([texts[i] for i in part])):
+            out[i] = n
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
