@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from panelkit.llm import crf
 
 UNKNOWN = "und"
+#: Languages that a model tells apart at most.
+LANGUAGES = 500
 #: Words labelled at a time.
 _WORDS = 1_000_000
 
@@ -33,18 +35,23 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words = lists.flatten().dictionary_encode()
     index = words.indices.to_numpy(zero_copy_only=False)
     distinct = words.dictionary.to_pylist()
-    if "" in distinct:  # what a text without letters is split into
-        gap = distinct.index("")
-        lengths[np.repeat(np.arange(len(lengths)), lengths)[index == gap]] = 0
-        index = index[index != gap]
+    # Marks alone are no word, nor is what a text without letters is split into.
+    spelt = np.array([any(map(str.isalpha, w)) for w in distinct], dtype=bool)
+    if not spelt.all():
+        kept = spelt[index]
+        lengths = np.bincount(np.repeat(np.arange(len(lengths)), lengths)[kept], minlength=len(lengths))
+        index = index[kept]
     return distinct, index, lengths
 
 
 def training_sample(docs: DataFrame, per_language: int, max_chars: int, seed: int) -> list:
     """About ``per_language`` labelled texts of each language, of up to
-    ``max_chars`` characters, picked by a hash of their ids."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
+    ``max_chars`` characters, picked by a hash of their ids. The ``LANGUAGES`` with most
+    texts are learnt."""
+    usable = docs.select("doc_id", "lang", "text").where(
+        F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
     counts = usable.groupBy(F.col("lang").alias("l")).agg(F.count(F.lit(1)).alias("n"))
+    counts = F.broadcast(counts.orderBy(F.col("n").desc(), "l").limit(LANGUAGES))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
     rows = usable.join(counts, F.col("lang") == F.col("l")).where(draw < per_language / F.col("n"))
     return sorted(rows.select(draw.alias("draw"), "lang", "text").collect())
@@ -95,12 +102,7 @@ def predict_languages(docs: DataFrame, model: crf.Model | None) -> DataFrame:
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, best = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
-            if model is not None and batch.num_rows:
-                shares, letters = label_texts(model, batch.column(1))
-                some = letters > 0
-                names[some] = np.array(model.labels, dtype=object)[shares[some].argmax(axis=1)]
-                best[some] = np.clip(shares[some].max(axis=1), 0, 1)
+            names, best = _languages(model, batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(best, pa.float64())],
                 names=["doc_id", "lang_pred", "score"])
@@ -109,6 +111,17 @@ def predict_languages(docs: DataFrame, model: crf.Model | None) -> DataFrame:
         predicted, "doc_id long, lang_pred string, score double")
 
 
+def _languages(model: crf.Model | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The main language of each text and its share of the letters."""
+    names, best = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+    if model is not None and len(texts):
+        shares, letters = label_texts(model, texts)
+        some = letters > 0
+        names[some] = np.array(model.labels, dtype=object)[shares[some].argmax(axis=1)]
+        best[some] = np.clip(shares[some].max(axis=1), 0, 1)
+    return names, best
+
+
 def is_held_out() -> "F.Column":
     """Documents that training never sees: a quarter, by the checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -123,10 +136,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def documents_with_language(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The documents whose language is known: those with letters, of which no
-    less than ``min_score`` are in one language. Documents without an id stay."""
-    unknown = identify_languages(docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
-    unknown = unknown.where("doc_id is not null").select(F.col("doc_id").alias("unknown_id"))
-    return docs.join(unknown, F.col("doc_id") == F.col("unknown_id"), "left_anti")
+    less than ``min_score`` are in one language. Every row is judged by its own text
+    where it lies, whatever its id and other columns."""
+    model, place = train_language_model(docs.where(~is_held_out())), docs.columns.index("text")
+
+    def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, best = _languages(model, batch.column(place))
+            yield batch.filter(pa.array((names != UNKNOWN) & (best >= min_score)))
+
+    return docs.mapInArrow(known, docs.schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
