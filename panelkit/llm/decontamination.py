@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.stages import without
 from panelkit.operators.positions import materialize
 
 #: Dimensions of the latent space, and extra ones while it is computed.
@@ -311,8 +312,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
 
 def documents_without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaked = find_leaks(docs, benchmark).where("doc_id is not null").select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    return without(docs, find_leaks(docs, benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

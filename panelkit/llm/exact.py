@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.stages import without
 from panelkit.operators.positions import materialize
 
 #: Text bytes that a bucket holds before it is split.
@@ -179,10 +180,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents without those of which a copy with a larger id stays. Only
-    ids are joined to the texts."""
-    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """The documents without those of which a copy with a larger id stays."""
+    return without(docs, exact_duplicates(docs).where("not kept"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Licence texts and the statements by which authors put a work under a licence.
 
 Each text stands as published, with its copyright line left out. Matching
-ignores case, punctuation, line breaks and copyright lines.
+ignores case, punctuation, line breaks and copyright lines. Long licences are files in
+``full_licenses``, named for their SPDX identifier.
 """
 
+from pathlib import Path
+
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -114,6 +117,7 @@ License.
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((f.stem, f.read_text(encoding="utf-8")) for f in sorted((Path(__file__).parent / "full_licenses").glob("*.txt"))),
 ]
 
 #: Spellings that count as the same, as (variant, standard form), in lower case

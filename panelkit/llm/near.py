@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.components import connected_components
 from panelkit.llm.probminhash import band_keys, sketch
 from panelkit.llm.shingles import mixed, shingle_hashes, word_hashes
+from panelkit.llm.stages import without
 from panelkit.operators.positions import materialize
 
 WORDS = 5
@@ -262,8 +263,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
 
 def documents_without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return without(docs, near_duplicates(docs).where("not kept"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.llm import crf, decontamination, language, licenses, maintext, tokens
 from panelkit.llm.license_texts import LICENSE_TEXTS
@@ -57,6 +58,42 @@ def test_licences_match_whole_texts_only(documents):
     assert rows[2].notices == ["MIT"] and rows[3].notices == []
 
 
+@pytest.mark.parametrize("license", ["Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"])
+def test_full_licences_are_known_however_they_are_set(documents, license):
+    text = next(t for name, t in LICENSE_TEXTS if name == license and len(t) > 5000)
+    texts = [text, text.replace("\n", "\r\n"), text.replace("\n", "\n   ").upper(), text + "one more word"]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(documents(texts)).collect()}
+    assert found == {0: license, 1: license, 2: license, 3: None}
+
+
+def test_long_texts_without_spaces_are_spliced():
+    r = random.Random(9)
+    text = "".join("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(r.randint(3, 30))) + r.choice("。，！") for _ in range(1500))
+    counter = tokens.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2000, 64)
+    encoded = []
+    starts = counter.vocabulary.starts
+    counter.vocabulary.starts = lambda part: encoded.append(len(part)) or starts(part)
+    text += " it's <|endoftext|>x's (a)b 'c' " * 200
+    assert counter.count([text]) == counter.vocabulary.counts([text])
+    assert sum(encoded) < 3 * len(text)
+
+
+def test_token_counts_of_odd_rows(odd):
+    found = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in tokens.count_tokens(
+        odd, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()}
+    assert found[0] == found[1] == found[None] == (0, 0, False)
+    assert found[5] == (150_000, 30_001, True) and found[6] == found[7]
+
+
+def test_texts_of_marks_alone_have_no_language(documents):
+    docs = documents(["ab cd"] * 30 + ["\u0301\u0300 \u0301", "\u0301 ab"], {i: "xx" for i in range(30)})
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs).collect()}
+    assert found[30] == "und" and found[31] == "xx"
+    kept = language.documents_with_language(docs.withColumn("dropped_id", F.lit(1)).withColumn("n", F.lit("n")).union(
+        docs.selectExpr("*", "1", "'n'").where("doc_id = 3")))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(30), 31, 3])
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<title>t</title><div class="site-header">Home</div><ul class=menu><li>One<li>Two</ul><div><div class=post>
     <h2>Title</h2><p>First, with <i>text</i>&amp; more.<br>It goes on, and on.<p>Second one; longer, too.</div>
