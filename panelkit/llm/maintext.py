@@ -8,7 +8,8 @@ threshold. The element that holds the text of the paths above it is the
 article; its headings, lists and short paragraphs belong to it as well.
 
 Elements whose tag, role or class says what they are (menus, adverts, comments
-and so on) are left out before any ratio is taken.
+and so on) are left out before any ratio is taken, unless they hold the page's main
+heading: a form or a "sidebar layout" around everything is no form or sidebar.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ ASIDE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation "
     "newsletter notice notices pager pagination popup promo promotion recommended related replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: A class like has-sidebar tells what is inside or missing, not what the element is.
+_STATE = re.compile(r"(?:\S*--?|\b)(?:has|with|without|no|show|hide|is)[-_]\S+", re.I)
+#: Elements of which a page, or its article, has one.
+MAIN = frozenset("main h1".split())
 #: Those that are a page's own only outside its article.
 HEADER_NAMES = frozenset("header masthead".split())
 #: An open element is ended by the start of these.
@@ -58,6 +63,9 @@ ENDS = {
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]), "option": frozenset(["option", "optgroup"]),
 }
+HEADING = re.compile("h[1-6]")
+#: Part of the text on content paths that the article holds.
+MOST = 0.9
 _SCOPES = frozenset("ul ol dl table body html".split())
 
 
@@ -66,14 +74,16 @@ class Element:
     tag: str
     path: str
     parent: Element | None
+    #: None of its text is the article's, unless it turns out to wrap the page.
     aside: bool = False
+    may_wrap: bool = False
     article: bool = False
 
 
 @dataclass
 class Block:
     element: Element
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[Element, str]] = field(default_factory=list)
     text: str = ""
 
 
@@ -82,11 +92,34 @@ def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
     names: set[str] = set()
     if attributes:
         for m in _NAMES.finditer(attributes):
-            names.update(w.lower() for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
-    aside = tag in ASIDE or (tag not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES))
-    aside = aside or not within and (tag == "header" or tag != "body" and bool(names & HEADER_NAMES))
+            names.update(w.lower() for w in _WORD.findall(_STATE.sub(" ", m[1] or m[2] or m[3] or "")))
+    named = tag not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES)
+    header = not within and (tag == "header" or tag != "body" and bool(names & HEADER_NAMES))
     path = f"{parent.path if parent else ''}/{tag}"
-    return Element(tag, path, parent, aside or (parent is not None and parent.aside), within or tag in ("article", "main") or "main" in names)
+    element = Element(tag, path, parent, tag in ASIDE or named or header, (named or tag == "form") and tag not in ASIDE - {"form"} and not header,
+                      within or tag in ("article", "main") or "main" in names)
+    if tag in MAIN:
+        _unwrap(parent)
+    return element
+
+
+def _unwrap(e: Element | None) -> None:
+    """What holds the main heading wraps the page, up to anything that surely is
+    no part of the article."""
+    around = []
+    while e is not None:
+        if e.aside and not e.may_wrap:
+            return
+        around.append(e)
+        e = e.parent
+    for e in around:
+        e.aside = False
+
+
+def _is_aside(e: Element | None) -> bool:
+    while e is not None and not e.aside:
+        e = e.parent
+    return e is not None
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -95,8 +128,8 @@ def text_blocks(page: str) -> list[Block]:
     stack, blocks, at = [root], [Block(root)], 0
 
     def add(text: str) -> None:
-        if text and not stack[-1].aside:
-            blocks[-1].parts.append(html.unescape(text))
+        if text:
+            blocks[-1].parts.append((stack[-1], html.unescape(text)))
 
     def new_block() -> None:
         holder = stack[-1]
@@ -141,7 +174,7 @@ def text_blocks(page: str) -> list[Block]:
                 new_block()
     add(page[at:])
     for block in blocks:
-        block.text = " ".join("".join(block.parts).split())
+        block.text = " ".join("".join(text for e, text in block.parts if not _is_aside(e)).split())
     return [b for b in blocks if b.text]
 
 
@@ -166,7 +199,7 @@ def content_paths(blocks: list[Block], threshold: float) -> set[str]:
 
 
 def article_of(blocks: list[Block], paths: set[str]) -> Element:
-    """The smallest element that holds most of the text on the given paths; an
+    """The smallest element that holds nearly all text on the given paths; an
     article or main element around it, if there is one."""
     held, order = defaultdict(int), {}
     total = 0
@@ -178,7 +211,7 @@ def article_of(blocks: list[Block], paths: set[str]) -> Element:
                 held[id(e)] += len(b.text)
                 order[id(e)] = e
                 e = e.parent
-    best = min((e for k, e in order.items() if held[k] > 0.6 * total), key=lambda e: -e.path.count("/"))
+    best = min((e for k, e in order.items() if held[k] >= MOST * total), key=lambda e: -e.path.count("/"))
     e = best
     while e is not None and e.article:
         best, e = e, e.parent
@@ -200,7 +233,13 @@ def main_text(page: str | None, threshold: float = 0.5) -> str:
             e = e.parent
         return e is not None
 
-    return "\n\n".join(b.text for b in blocks if inside(b.element))
+    held = [inside(b.element) for b in blocks]
+    # Headings right before the element stand over it.
+    first = held.index(True)
+    while first and HEADING.fullmatch(blocks[first - 1].element.tag):
+        first -= 1
+        held[first] = True
+    return "\n\n".join(b.text for b, kept in zip(blocks, held) if kept)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:

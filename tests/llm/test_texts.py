@@ -102,6 +102,37 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [maintext.main_text(p) for p in (None, "", "<!-- x", "a < b")] == ["", "", "", "a < b"]
 
 
+PROSE = "<p>One, two, three words of a sentence. It goes on, and on, as prose does.</p>"
+LINKS = "<ul>" + "<li><a href=x>Some page</a></li>" * 9 + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='layout has-sidebar'><h2>Title</h2>{PROSE * 4}</div><div class=sidebar>More</div>",
+    f"<form action=x><div class=menu>Home</div><h1>Title</h1><div>{PROSE * 4}</div></form>",
+    f"<div class='sidebar layout'><div class=comments><h3>a</h3>{PROSE * 9}</div><h1>Title</h1><div>{PROSE * 4}</div></div>",
+    f"<div>{LINKS}</div><div><h1>Title</h1><section>{PROSE * 3}</section><section>{PROSE}</section></div><div>{LINKS}</div>",
+])
+def test_articles_without_an_article_element(page):
+    assert maintext.main_text(page).split("\n\n") == ["Title"] + [PROSE[3:-4]] * 4
+
+
+def test_ratios_tell_prose_from_links():
+    page = f"<div>{LINKS}</div><div><h1>Title</h1>{PROSE * 4}</div>"
+    every_path = {b.element.path for b in maintext.text_blocks(page)}
+    assert maintext.article_of(maintext.text_blocks(page), every_path).tag != "div"
+    assert "Some page" not in maintext.main_text(page)
+
+
+def test_odd_pages(spark):
+    long = f"<div>{LINKS}</div><div class=text>{PROSE * 5000}</div>"
+    rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", long, 0), (3, "u", long, 0), (None, None, "<p>x", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = sorted((r.page_id or 0, r.text, r.n_chars) for r in maintext.extract_main_text(pages).collect())
+    whole = "\n\n".join([PROSE[3:-4]] * 5000)
+    assert found == [(0, "x", 1), (1, "", 0), (2, "", 0), (3, whole, len(whole)), (3, whole, len(whole))]
+    assert maintext.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_leaks_and_paraphrases(spark, documents, odd, words):
     items = [words(i, 30) for i in range(5)]
     benchmark = spark.createDataFrame([(i, " ".join(w[:24]) + ". " + " ".join(w[24:])) for i, w in enumerate(items)], "item_id long, text string")
