@@ -35,8 +35,9 @@ RANK, EXTRA = 32, 8
 BLOCK = 1_000
 #: Words between the starts of compared passages.
 STRIDE = 4
-#: Reworded items may be far from the original: the word count does the filtering.
-COSINE = 0.0
+#: Cosine from which a passage is compared with an item word by word. Of items with a
+#: fifth to two fifths of their words replaced, 95 % reach it.
+COSINE = 0.5
 #: Shares of an item's words that its common subsequence with a passage needs:
 #: alone, and where the answer is complete.
 VERBATIM, REWORDED = 0.8, 0.6
@@ -44,8 +45,8 @@ VERBATIM, REWORDED = 0.8, 0.6
 PASSAGE = 32
 #: Words searched at a time.
 _PART = 100_000
-#: Word counts held at a time.
-_COUNTS = 8_000_000
+#: Cosines held at a time.
+_COSINES = 8_000_000
 
 _NUMBERED = "doc_id long, words binary, term long, sums array<double>"
 
@@ -219,21 +220,21 @@ class Search:
             at, to = at[enough], to[enough]
             passages = running[to] - running[at]
             passages /= np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-6)[:, None]
-            # The words around a passage that are in an item: no fewer than the common subsequence.
             first = np.maximum(at - apart, begin[of[at]])
             stop = np.minimum(first + size + 2 * apart, last[at])
-            some = max(1, _COUNTS // len(running))
-            for i in range(0, len(members), some):
-                part = members[i:i + some]
-                holds = np.ascontiguousarray(self.holds[part].T)
-                counts = np.zeros((len(running), len(part)), np.int32)
-                for k in range(STRIDE):
-                    counts[1:] += holds[padded[k::STRIDE]]
-                np.cumsum(counts, axis=0, out=counts)
-                good = counts[stop] - counts[first] >= REWORDED * self.sizes[part]
-                hit, which = np.nonzero(good & (passages @ rows[:, i:i + some] >= COSINE))
-                hit = at[hit]
-                out.append((of[hit], (hit - begin[of[hit]]) * STRIDE, part[which]))
+            some = max(1, _COSINES // len(members))
+            for i in range(0, len(at), some):
+                hit, which = np.nonzero(passages[i:i + some] @ rows >= COSINE)
+                hit, which = hit + i, members[which]
+                # The words around a passage that are in the item: no fewer than the common subsequence.
+                counts = np.zeros(len(hit), np.int32)
+                for k in range((size + 2 * apart) * STRIDE):
+                    word = first[hit] * STRIDE + k
+                    inside = word < stop[hit] * STRIDE
+                    counts += inside & self.holds[which, padded[np.where(inside, word, 0)]]
+                good = counts >= REWORDED * self.sizes[which]
+                hit = at[hit[good]]
+                out.append((of[hit], (hit - begin[of[hit]]) * STRIDE, which[good]))
         return tuple(np.concatenate(x) for x in zip(*out))
 
     def share(self, which: int, passage: list[int]) -> float:
