@@ -18,7 +18,7 @@ from panelkit.operators.shaping import preview
 from panelkit.operators.versions import current_stints
 from panelkit.plans import audits as au
 from panelkit.plans import dataset as ds
-from panelkit.plans import history, links, model, pay, summaries
+from panelkit.plans import comparables, history, links, model, pay, summaries
 from panelkit.plans import salaries as sal
 from panelkit.plans import stats as st
 from panelkit.plans import storage as sto
@@ -445,6 +445,12 @@ def next_season_share_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     return model.next_season_forecast(train, RESPONSE, REGRESSION_PREDICTORS, ds.HOLDOUT_SEASON - 1)
 
 
+def comparable_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier player-seasons most like each one of the held-out season."""
+    return comparables.comparable_players(season_stats(spark, tables_dir), salary_table_from_pages(spark, tables_dir),
+                                          cap_table(spark, tables_dir), REGRESSION_PREDICTORS)
+
+
 def holdout_rmse(predictions: DataFrame) -> DataFrame:
     """Root-mean-square and mean absolute residual over the non-null
     residuals, with their count: one row, from one partial aggregate."""
