@@ -152,12 +152,15 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
 
     Classes that earlier links connect are one part, and only classes of
     different parts are compared."""
-    links, spent = materialize(_verified(_spokes(members), table, similarity)), None
-    members = _in_parts(members.select("id", "key", F.lit(False).alias("split")), links)
+    shared = _shared(members)
+    links, spent = materialize(_verified(_spokes(shared), table, similarity)), None
+    members = _in_parts(shared.select("id", "key", F.lit(False).alias("split")), links)
     while True:
         buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
                                              F.bit_xor(F.xxhash64("id")).alias("all"))
-        members = materialize(members.join(buckets.where("low < high").select("key", "n", "all"), "key"))
+        members = materialize(members.join(_different(buckets.where("low < high")), "key"))
+        # Only classes in open buckets are compared from here on, so only their sets are read again.
+        table = materialize(_of(table, members.select("id")))
         small, large = members.where(F.col("n") <= BUCKET), members.where(F.col("n") > BUCKET)
         other = small.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
         pairs = small.select("key", F.col("id").alias("a"), "part").join(other, "key").where("a < b and part <> part_b").select("a", "b")
@@ -186,13 +189,29 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
         members = _in_parts(fresh.distinct(), links)
 
 
-def _spokes(members: DataFrame) -> DataFrame:
+def _shared(members: DataFrame) -> DataFrame:
+    """(key, id, n) of the members that are not alone in their bucket of n."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return materialize(members.join(sizes, "key"))
+
+
+def _different(buckets: DataFrame) -> DataFrame:
+    """(key, n, all) of the buckets to search: of small ones with the same members, one.
+    Close copies share most of their keys, and would meet in as many buckets."""
+    alike = F.when(F.col("n") > BUCKET, F.col("key"))
+    return buckets.groupBy("n", "all", alike.alias("alike")).agg(F.min("key").alias("key")).select("key", "n", "all")
+
+
+def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` with one of the ids."""
+    return table.join(ids.select("id").distinct(), "id", "left_semi")
+
+
+def _spokes(shared: DataFrame) -> DataFrame:
     """Pairs of each class and the busiest member of each of its buckets: the one
     that meets most others in all its buckets together. Copies of one text have few
     different ones, the original as a rule, so one or two pairs a class connect most of
     a large group before any bucket is compared pair by pair."""
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(members.join(sizes, "key"))
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
     return materialize(shared.join(hubs, "key").where("id <> hub").select(
@@ -226,8 +245,8 @@ def _keyed(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    a = table.select(F.col("id").alias("a"), F.col(column).alias("of_a"))
-    b = table.select(F.col("id").alias("b"), F.col(column).alias("of_b"))
+    a, b = (_of(table.select("id", column), pairs.select(F.col(c).alias("id"))).select(
+        F.col("id").alias(c), F.col(column).alias(f"of_{c}")) for c in ("a", "b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
 
 
