@@ -37,7 +37,7 @@ SIMILARITY = 0.8
 #: 25 bands of 5 registers find 99.99 % of the pairs at a similarity of 0.8.
 REGISTERS, BAND = 125, 5
 #: Classes up to which a bucket is compared pair by pair.
-BUCKET = 24
+BUCKET = 64
 #: Members whose sketches make up a group's typical one. They steer the search
 #: only: all members are compared and get new buckets.
 _VOICES = 15
@@ -151,9 +151,10 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
     ones connect. ``members`` has the id and key of each class in a bucket.
 
     Classes that earlier links connect are one part, and only classes of
-    different parts are compared."""
+    different parts are compared, each pair once."""
     shared = _shared(members)
-    links, spent = materialize(_verified(_spokes(shared), table, similarity)), None
+    tried = _spokes(shared)
+    links, spent = materialize(_verified(tried, table, similarity)), None
     members = _in_parts(shared.select("id", "key", F.lit(False).alias("split")), links)
     while True:
         buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
@@ -175,7 +176,9 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
             hubs = own.groupBy("group").agg(F.min_by("id", F.struct("apart", "id")).alias("hub"))
             spokes = inside.select("id", "group").join(hubs, "group").where("id <> hub")
             pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
-        found = materialize(_verified(materialize(pairs.distinct()), table, similarity))
+        fresh_pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(fresh_pairs)
+        found = materialize(_verified(fresh_pairs, table, similarity))
         links = links.union(found)
         if not more:
             return links
@@ -221,8 +224,8 @@ def _spokes(shared: DataFrame) -> DataFrame:
 def _in_parts(members: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members with the part that links have connected them to so far."""
     parts = connected_components(links).select(F.col("id").alias("linked"), "component")
-    return members.join(parts, F.col("id") == F.col("linked"), "left").select(
-        "id", "key", "split", F.coalesce("component", "id").alias("part"))
+    return materialize(members.join(parts, F.col("id") == F.col("linked"), "left").select(
+        "id", "key", "split", F.coalesce("component", "id").alias("part")))
 
 
 def _verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
