@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from panelkit.plans import audits as au
 from panelkit.plans import salaries as sal
+from panelkit.sources import markup
 from panelkit.sources.markup import page_count, table_cells
 
 T0 = dt.datetime(2020, 1, 1)
@@ -104,3 +106,12 @@ def test_page_count_reads_the_whole_element(spark):
     rows = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, html string")
     got = rows.select("i", page_count("html").alias("n")).orderBy("i").collect()
     assert [r.n for r in got] == list(docs.values())
+
+
+def test_rows_of_a_large_batch_come_in_pieces():
+    docs = [DOC + " " * 10_000, None, ""] * 1000
+    pieces = list(markup._rows_with_header.func(iter([pa.array(docs), pa.array([], pa.string())])))
+    assert sum(map(len, pieces)) == len(docs) and max(map(len, pieces)) < 400
+    rows = [row for piece in pieces for row in piece.to_pylist()]
+    assert [len(r) for r in rows] == [8, 0, 0] * 1000  # scripts and comments are removed before
+    assert all(r == rows[0] for r in rows[::3])
