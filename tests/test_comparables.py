@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landed import data_dir, duck
@@ -43,3 +46,29 @@ def test_blocks_give_the_nearest_rows_of_all(spark, monkeypatch):
     few = neighbours.nearest_rows(table.where("id < 3"), table.where("id = 0"), ["x"], "id", "family", 5)
     assert sorted(r.row for r in few.collect()) == [1, 2]
     assert neighbours.nearest_rows(table.limit(0), table, ["x"], "id", "family", 5).count() == 0
+
+
+def test_cells_give_the_nearest_rows_of_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 20)
+    points = np.random.default_rng(3).normal(size=(600, 3)).round(1)
+    points[:90] = points[0]
+    table = spark.createDataFrame([(i, i % 200, *map(float, p)) for i, p in enumerate(points)], "id long, family long, x double, y double, z double")
+    found = neighbours.nearest_rows(table, table.where("id % 6 = 0"), ["x", "y", "z"], "id", "family", 4).collect()
+    got = {(r["query"], r["rank"]): r["row"] for r in found}
+    assert len(found) == len(got) == 400
+    for q in range(0, 600, 6):
+        square = sum((points[q, i] - points[:, i]) ** 2 for i in range(3))
+        order = [i for i in np.lexsort((np.arange(600), np.sqrt(square))) if i % 200 != q % 200]
+        assert [got[q, r] for r in range(1, 5)] == order[:4]
+
+
+def test_many_queries_take_no_more_memory_than_some():
+    def peak(n: int) -> int:
+        table = pa.table({"id": np.arange(20_000), "family": np.arange(20_000), "c0": np.arange(20_000.0)})
+        tracemalloc.start()
+        neighbours._nearest(1, 3)(table, table.slice(0, n))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(1280) < 1.5 * peak(128)
