@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.pieces import text_pieces
 from panelkit.llm.components import connected_components
 from panelkit.llm.probminhash import band_keys, sketch
 from panelkit.llm.shingles import mixed, shingle_hashes, word_hashes
@@ -44,13 +45,13 @@ _VOICES = 15
 #: Agreement of two sketches below which their sets need no comparison: more
 #: than five standard deviations under the threshold.
 _MARGIN = 0.2
-#: Shingles sketched at a time.
-_PART = 400_000
+#: Bytes of text split into words at a time, and shingles sketched at a time.
+_BYTES, _PART = 4 << 20, 400_000
 
 
 def _sketches(words: int):
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(1), _BYTES)):
             hashes, lengths = word_hashes(batch.column(1))
             ends, at, done = np.cumsum(lengths), 0, 0
             while at < len(lengths):

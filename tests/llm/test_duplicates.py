@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelkit.llm import exact, near, probminhash, suffixes
+from panelkit.llm.shingles import word_hashes
 
 
 def test_exact_copies_keep_the_largest_id(documents):
@@ -18,8 +20,6 @@ def test_exact_copies_keep_the_largest_id(documents):
 
 
 def test_a_bucket_chains_texts_that_collide():
-    import pyarrow as pa
-
     columns = [pa.array([7, 7, 7]), pa.array([b"a", b"b", b"a"]), pa.array(["A", "B", "A"]), pa.array([1, 2, 9]), pa.array([1, 1, 4])]
     found = [r for b in exact._compare([pa.RecordBatch.from_arrays(columns, names=list("ktdlc"))]) for r in b.to_pylist()]
     assert found == [{"text_sha256": "A", "keep_id": 9, "group_size": 5}]
@@ -87,3 +87,13 @@ def test_odd_rows(odd):
     assert near.near_duplicates(odd.limit(0)).count() == suffixes.repeated_passages(odd.limit(0)).count() == 0
     assert suffixes.repeated_passages(odd).count() == 0
     assert {r.doc_id for r in exact.distinct_documents(odd).collect()} == {2, 3, 4, 5, 8, 1, None}
+
+
+def test_a_batch_is_split_into_words_a_few_texts_at_a_time(monkeypatch):
+    texts = [f"text number {i} of a long batch" for i in range(50)] + [None, "word " * 200]
+    batch, taken = pa.record_batch({"id": np.arange(52), "text": texts}), []
+    whole = pa.Table.from_batches(near._sketches(5)(iter([batch])))
+    monkeypatch.setattr(near, "_BYTES", 300)
+    monkeypatch.setattr(near, "word_hashes", lambda part: taken.append(len(part)) or word_hashes(part))
+    assert pa.Table.from_batches(near._sketches(5)(iter([batch]))).equals(whole)
+    assert sum(taken) == 52 and max(taken) <= 12
