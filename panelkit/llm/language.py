@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.pieces import text_pieces
 from panelkit.llm import crf
 
 UNKNOWN = "und"
 #: Languages that a model tells apart at most.
 LANGUAGES = 500
-#: Words labelled at a time.
-_WORDS = 1_000_000
+#: Bytes of text split into words at a time, and words labelled at a time.
+_BYTES, _WORDS = 8 << 20, 1_000_000
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -101,7 +102,7 @@ def predict_languages(docs: DataFrame, model: crf.Model | None) -> DataFrame:
     all texts if there is no model."""
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(1), _BYTES)):
             names, best = _languages(model, batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(best, pa.float64())],
@@ -141,7 +142,7 @@ def documents_with_language(docs: DataFrame, min_score: float = 0.3) -> DataFram
     model, place = train_language_model(docs.where(~is_held_out())), docs.columns.index("text")
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(place), _BYTES)):
             names, best = _languages(model, batch.column(place))
             yield batch.filter(pa.array((names != UNKNOWN) & (best >= min_score)))
 
