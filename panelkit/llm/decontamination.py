@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.pieces import text_pieces
 from panelkit.llm.stages import without
 from panelkit.operators.positions import materialize
 
@@ -43,8 +44,8 @@ COSINE = 0.5
 VERBATIM, REWORDED = 0.8, 0.6
 #: Words in a row of the TF-IDF matrix.
 PASSAGE = 32
-#: Words searched at a time.
-_PART = 100_000
+#: Bytes of text, or of its words as numbers, taken at a time, and words searched at a time.
+_BYTES, _PART = 4 << 20, 100_000
 #: Cosines held at a time.
 _COSINES = 8_000_000
 
@@ -112,15 +113,13 @@ def passage_sums(numbers: np.ndarray, lengths: np.ndarray, start: np.ndarray) ->
     return out
 
 
-def number_documents(docs: DataFrame, terms: pa.Array, start: np.ndarray) -> DataFrame:
-    """Stored rows of two kinds: a document's words as numbers, and per task and
-    term the sums of its passages."""
+def _numbers(terms: pa.Array, start: np.ndarray):
     names = [c.split()[0] for c in _NUMBERED.split(", ")]
     kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.float64())]
 
     def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(terms) + 1, 1 + start.shape[1]))
-        for batch in batches:
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(1), _BYTES)):
             numbers, lengths = term_numbers(batch.column(1), terms)
             ends = np.cumsum(lengths)
             for at in range(0, len(lengths), 256):
@@ -136,7 +135,13 @@ def number_documents(docs: DataFrame, terms: pa.Array, start: np.ndarray) -> Dat
             [pa.array(none, kinds[0]), pa.array(none, kinds[1]), pa.array(rows, kinds[2]), pa.array(list(total[rows]), kinds[3])],
             names=names)
 
-    return materialize(docs.mapInArrow(numbered, _NUMBERED))
+    return numbered
+
+
+def number_documents(docs: DataFrame, terms: pa.Array, start: np.ndarray) -> DataFrame:
+    """Stored rows of two kinds: a document's words as numbers, and per task and
+    term the sums of its passages."""
+    return materialize(docs.mapInArrow(_numbers(terms, start), _NUMBERED))
 
 
 def latent_terms(numbered: DataFrame, start: np.ndarray, rank: int) -> np.ndarray:
@@ -274,7 +279,7 @@ def _block_leaks(docs: DataFrame, block: list[Item], rank: int) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Search(block, terms, vectors)
-        for batch in batches:
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(1), _BYTES)):
             ids = batch.column(0).to_pylist()
             rows = [(ids[t], i, s) for t, i, s in finder.leaks(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(

@@ -132,7 +132,8 @@ def _agreeing(least: float):
 
 def _similar(least: float):
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Candidates are about as large as each other, so one side tells the size of both.
+        for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(2), _BYTES)):
             out = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 small, large = sorted((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)), key=len)

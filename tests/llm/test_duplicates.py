@@ -97,3 +97,11 @@ def test_a_batch_is_split_into_words_a_few_texts_at_a_time(monkeypatch):
     monkeypatch.setattr(near, "word_hashes", lambda part: taken.append(len(part)) or word_hashes(part))
     assert pa.Table.from_batches(near._sketches(5)(iter([batch]))).equals(whole)
     assert sum(taken) == 52 and max(taken) <= 12
+
+
+def test_large_sets_are_compared_in_pieces():
+    same, other = (np.arange(at, at + 100_000, dtype=np.uint32).tobytes() for at in (0, 50_000))
+    columns = [pa.array(range(60)), pa.array(range(60, 120)), pa.array([same] * 60), pa.array([same, other] * 30)]
+    found = list(near._similar(0.8)(iter([pa.RecordBatch.from_arrays(columns, names=["a", "b", "of_a", "of_b"])])))
+    assert [a for b in found for a in b.column(0).to_pylist()] == list(range(0, 60, 2))
+    assert max(b.num_rows for b in found) <= 10

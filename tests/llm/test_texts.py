@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,15 @@ def test_items_with_a_third_of_their_words_replaced(words):
         reworded = [items[(i + k + 1) % 40].words[k] if k % 2 and k < 22 else w for k, w in enumerate(item.words)]
         texts.append(np.array([len(terms)] * 40 + [number[w] for w in reworded] + [len(terms)] * 40, np.int32).tobytes())
     assert {(text, item) for text, item, _ in search.leaks(texts)} == {(i, i) for i in range(40)}
+
+
+def test_a_large_batch_is_numbered_in_pieces():
+    # Made up: 3,000 texts of 10,000 bytes, null and empty ones among them.
+    texts = ["word other " * 909, None, ""] * 3000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    terms, start = pa.array(["word"]), np.ones((1, 1), np.float32)
+    *pieces, sums = decontamination._numbers(terms, start)(iter([batch]))
+    assert [i for p in pieces for i in p.column(0).to_pylist()] == list(range(len(texts)))
+    assert max(p.num_rows for p in pieces) < 1500
+    whole = decontamination.passage_sums(*decontamination.term_numbers(batch.column(1), terms), start)
+    assert sums.column(3).to_pylist() == whole.tolist()
