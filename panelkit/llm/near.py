@@ -5,16 +5,14 @@ with the same set are one class from the start. Classes that share a band of
 their sketches are candidates, and candidates whose sets have a Jaccard
 similarity of at least the threshold are linked.
 
-First every class is compared with the busiest member of each of its buckets, which
-connects most copies of one text. Then only classes that are not connected yet are
-compared: in a bucket with few classes pair by pair. In a large one, the classes
-get a typical sketch, the most frequent value of each register, and all are
-compared with one hub, the class nearest to it. Classes that are similar to each
-other, but not by way of the hub, agree in registers in which they differ from
-the typical sketch, so each such register becomes a new bucket. If its bucket was
-large before, it splits the group instead. Buckets whose classes are connected
-already are left out, so copies of one text are done after their hub; families
-of copies of copies take more rounds and more buckets per class.
+Every class is compared with one hub of each of its buckets, the member that meets
+most others, so a bucket takes as many comparisons as it has members. That connects
+most copies of one text. What is left are similar classes of which one at least is
+not similar to the hub. They are nearer to each other than to the hub, and so share
+some of the shingles in which they differ from it. Each such shingle becomes a new,
+smaller bucket, compared pair by pair or with a hub of its own. The rarest shingles of each class are enough:
+changes that no other copy has need no comparison. Buckets whose classes are all
+connected already are left out.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.pieces import text_pieces
@@ -37,14 +35,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: 25 bands of 5 registers find 99.99 % of the pairs at a similarity of 0.8.
 REGISTERS, BAND = 125, 5
-#: Classes up to which a bucket is compared pair by pair.
-BUCKET = 64
-#: Members whose sketches make up a group's typical one. They steer the search
-#: only: all members are compared and get new buckets.
-_VOICES = 15
-#: Agreement of two sketches below which their sets need no comparison: more
-#: than five standard deviations under the threshold.
-_MARGIN = 0.2
+#: Classes up to which a new bucket is compared pair by pair.
+BUCKET = 16
+#: Bits that mark the classes with company, 64 to a row: 16 MB however many classes there are.
+_MARKS = 1 << 26
 #: Bytes of text split into words at a time, and shingles sketched at a time.
 _BYTES, _PART = 4 << 20, 400_000
 
@@ -80,69 +74,28 @@ def _sketched(ids: pa.Array, hashes: np.ndarray, lengths: np.ndarray, words: int
     return pa.RecordBatch.from_arrays([
         ids, pa.array(sizes.astype(np.int64)), pa.array(digest.view(np.int64)),
         pa.array(list(band_keys(registers, BAND)), pa.list_(pa.int64())),
-        pa.array([r.tobytes() for r in registers], pa.binary()),
         pa.array([np.sort(short[b - s:b]).tobytes() for s, b in zip(sizes, cuts)], pa.binary()),
-    ], names=["id", "n", "digest", "bands", "sketch", "shingles"])
-
-
-def _typical(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(group, typical) with the most frequent value of each register."""
-    for batch in batches:
-        out = []
-        for sketches in batch.column(1).to_pylist():
-            voices = np.frombuffer(b"".join(sorted(sketches)), np.uint32).reshape(-1, REGISTERS)
-            votes = (voices[:, None, :] == voices[None, :, :]).sum(axis=1)
-            out.append(voices[votes.argmax(axis=0), np.arange(REGISTERS)].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["group", "typical"])
-
-
-def _own_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, group, apart, keys): in how many registers a class differs from the
-    typical sketch of its group, and keys of such registers.
-
-    Similar classes differ from each other in few registers. By the pigeonhole
-    principle, of the keys that either has of its own, one more than those few,
-    in an order that is the same for all, are enough to have one in common. If
-    they have none in common, both are nearer to the hub than to each other."""
-    few = int(REGISTERS * (1 - SIMILARITY + _MARGIN / 2))
-    last = np.uint64(np.iinfo(np.uint64).max)
-    for batch in batches:
-        own, typical = (_matrix(batch.column(i)) for i in (2, 3))
-        apart = (own != typical).sum(axis=1)
-        keys = mixed((np.arange(REGISTERS, dtype=np.uint64) << np.uint64(32)) + own)
-        keys = np.sort(np.where(own != typical, keys, last), axis=1)[:, :few + 1]
-        ends = np.concatenate([[0], np.cumsum(np.minimum(apart, few + 1))]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[keys != last].view(np.int64)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(apart), lists], names=["id", "group", "apart", "keys"])
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(len(column), REGISTERS)
-
-
-def _agreeing(least: float):
-    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = (_matrix(batch.column(2)) == _matrix(batch.column(3))).mean(axis=1)
-            yield batch.filter(pa.array(same >= least)).select([0, 1])
-
-    return kept
+    ], names=["id", "n", "digest", "bands", "shingles"])
 
 
 def _similar(least: float):
+    """The pairs of sets with at least that similarity: (a, b, similarity, apart, n_a, n_b)
+    with the shingles that only one of them has, and their sizes."""
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Candidates are about as large as each other, so one side tells the size of both.
         for batch in (b.slice(*piece) for b in batches for piece in text_pieces(b.column(2), _BYTES)):
-            out = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                small, large = sorted((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)), key=len)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                both = int((large[at] == small).sum())
-                out.append(both / (len(small) + len(large) - both))
-            share = np.array(out)
+            share, sizes, apart = np.zeros(len(batch)), np.zeros((2, len(batch)), np.int64), []
+            for i, pair in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                a, b = (np.frombuffer(x, np.uint32) for x in pair)
+                apart.append(np.setxor1d(a, b))
+                sizes[:, i] = len(a), len(b)
+                both = (len(a) + len(b) - len(apart[-1])) / 2
+                share[i] = both / (len(a) + len(b) - both)
+            ends = np.cumsum([0, *map(len, apart)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint32), *apart]).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(share, pa.float64())], names=["a", "b", "similarity"],
+                [batch.column(0), batch.column(1), pa.array(share), lists, pa.array(sizes[0]), pa.array(sizes[1])],
+                names=["a", "b", "similarity", "apart", "n_a", "n_b"],
             ).filter(pa.array(share >= least))
 
     return kept
@@ -150,109 +103,104 @@ def _similar(least: float):
 
 def connecting_links(members: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b, similarity) that connect all classes which chains of similar
-    ones connect. ``members`` has the id and key of each class in a bucket.
-
-    Classes that earlier links connect are one part, and only classes of
-    different parts are compared, each pair once."""
+    ones connect. ``members`` has the id and key of each class in a bucket."""
     shared = _shared(members)
-    tried = _spokes(shared)
-    links, spent = materialize(_verified(tried, table, similarity)), None
-    members = _in_parts(shared.select("id", "key", F.lit(False).alias("split")), links)
+    table = materialize(_marked(table.select("id", "n", "digest", "shingles"), shared).dropDuplicates(["id", "n", "digest"]))
+    # Buckets with the same hub are one group at first; later each is a group, so groups only get smaller.
+    spokes, links, seen = _spokes(shared), None, None
     while True:
-        buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
-                                             F.bit_xor(F.xxhash64("id")).alias("all"))
-        members = materialize(members.join(_different(buckets.where("low < high")), "key"))
-        # Only classes in open buckets are compared from here on, so only their sets are read again.
-        table = materialize(_of(table, members.select("id")))
-        small, large = members.where(F.col("n") <= BUCKET), members.where(F.col("n") > BUCKET)
-        other = small.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-        pairs = small.select("key", F.col("id").alias("a"), "part").join(other, "key").where("a < b and part <> part_b").select("a", "b")
-        more = not large.isEmpty()
-        if more:
-            # Buckets with the same most frequent member are one group; of those split from a group, only equal ones.
-            times = large.groupBy("id").agg(F.count(F.lit(1)).alias("times"))
-            named = large.where("not split").join(times, "id").groupBy("key").agg(F.max(F.struct("times", "id"))["id"].alias("name"))
-            group = F.when(F.col("split"), F.col("all")).otherwise(F.xxhash64("name"))
-            inside = materialize(large.join(named, "key", "left").select("id", "part", group.alias("group")).distinct())
-            own = materialize(_keyed(inside.select("id", "group"), table))
-            hubs = own.groupBy("group").agg(F.min_by("id", F.struct("apart", "id")).alias("hub"))
-            spokes = inside.select("id", "group").join(hubs, "group").where("id <> hub")
-            pairs = pairs.union(spokes.select(F.least("id", "hub"), F.greatest("id", "hub")))
-        fresh_pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
-        tried = tried.union(fresh_pairs)
-        found = materialize(_verified(fresh_pairs, table, similarity))
-        links = links.union(found)
-        if not more:
+        compared = materialize(_compared(spokes, table))
+        found = compared.where(F.col("similarity") >= similarity).select("a", "b", "similarity")
+        links = found if links is None else links.union(found)
+        parts = materialize(connected_components(links).select(F.col("id").alias("linked"), F.col("component").alias("part")))
+        members = materialize(_split(_in_parts(spokes, parts), compared, similarity))
+        buckets = members.groupBy("key").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("all"), F.min("part").alias("low"), F.max("part").alias("high"),
+            F.min(F.when(F.col("near"), F.struct("distance", "id")))["id"].alias("hub")).where("low < high and hub is not null")
+        # Neighbouring shingles change together, and their buckets have the same members.
+        buckets = buckets.groupBy("n", "all").agg(F.min(F.struct("key", "hub")).alias("first")).select("n", "all", "first.*")
+        if seen is not None:
+            buckets = buckets.join(seen, ["n", "all"], "left_anti")
+        buckets = materialize(buckets)
+        if buckets.isEmpty():
             return links
-        keys = large.select("key").distinct()
-        spent = materialize(keys if spent is None else spent.union(keys).distinct())
-        # A key that had a large bucket before splits the group instead.
-        fresh = own.select("id", "group", F.explode("keys").alias("key")).join(
-            spent.select(F.col("key").alias("used")), F.col("key") == F.col("used"), "left")
-        split = F.col("used").isNotNull()
-        fresh = fresh.select("id", F.when(split, F.xxhash64("group", "key")).otherwise(F.col("key")).alias("key"), split.alias("split"))
-        members = _in_parts(fresh.distinct(), links)
+        seen = buckets.select("n", "all") if seen is None else seen.union(buckets.select("n", "all"))
+        members = members.join(buckets.select("key", "hub", "n"), "key")
+        large = members.where((F.col("n") > BUCKET) & (F.col("id") != F.col("hub"))).select("id", "hub", F.col("key").alias("group"))
+        spokes = materialize(large.union(_pairs(members.where(F.col("n") <= BUCKET))))
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """(key, id, n) of the members that are not alone in their bucket of n."""
+    """(key, id, n) of the distinct members that are not alone in their bucket of n."""
+    members = members.repartition("key").distinct()  # what follows finds each bucket together
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return materialize(members.join(sizes, "key"))
 
 
-def _different(buckets: DataFrame) -> DataFrame:
-    """(key, n, all) of the buckets to search: of small ones with the same members, one.
-    Close copies share most of their keys, and would meet in as many buckets."""
-    alike = F.when(F.col("n") > BUCKET, F.col("key"))
-    return buckets.groupBy("n", "all", alike.alias("alike")).agg(F.min("key").alias("key")).select("key", "n", "all")
-
-
-def _of(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``table`` with one of the ids."""
-    return table.join(ids.select("id").distinct(), "id", "left_semi")
+def _marked(table: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose id is in ``shared``, and a few others. Most classes
+    are alone, and their sets stay where they are: only marks of the ids are sent out."""
+    place = F.pmod(F.xxhash64("id"), F.lit(_MARKS))
+    placed = {"cell": F.shiftright(place, 6), "bit": (place % 64).cast("int")}
+    marks = shared.select("id").withColumns(placed).groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return table.withColumns(placed).join(F.broadcast(marks), "cell").where("getbit(marks, bit) = 1").select(table.columns)
 
 
 def _spokes(shared: DataFrame) -> DataFrame:
-    """Pairs of each class and the busiest member of each of its buckets: the one
+    """(id, hub, group) of each class and the busiest member of each of its buckets: the one
     that meets most others in all its buckets together. Copies of one text have few
-    different ones, the original as a rule, so one or two pairs a class connect most of
-    a large group before any bucket is compared pair by pair."""
+    different ones, the original as a rule."""
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
-    return materialize(shared.join(hubs, "key").where("id <> hub").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-
-
-def _in_parts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members with the part that links have connected them to so far."""
-    parts = connected_components(links).select(F.col("id").alias("linked"), "component")
-    return materialize(members.join(parts, F.col("id") == F.col("linked"), "left").select(
-        "id", "key", "split", F.coalesce("component", "id").alias("part")))
-
-
-def _verified(pairs: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets are similar, with their similarity."""
-    pairs = _with_both(pairs, table, "sketch").mapInArrow(_agreeing(similarity - _MARGIN), "a long, b long")
-    return _with_both(materialize(pairs), table, "shingles").mapInArrow(
-        _similar(similarity), "a long, b long, similarity double")
-
-
-def _keyed(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``_own_keys`` of all classes in ``grouped`` (id, group)."""
-    sketched = grouped.join(sketches.select("id", "sketch"), "id")
-    voices = grouped.groupBy("group").agg(
-        F.array(*[F.max_by("id", F.xxhash64("id", F.lit(i))) for i in range(_VOICES)]).alias("ids"))
-    voices = voices.select("group", F.explode(F.array_distinct("ids")).alias("id")).join(sketches.select("id", "sketch"), "id")
-    typical = voices.groupBy("group").agg(F.collect_list("sketch").alias("sketches")).mapInArrow(
-        _typical, "group long, typical binary")
-    return sketched.join(typical, "group").select("id", "group", "sketch", "typical").mapInArrow(
-        _own_keys, "id long, group long, apart long, keys array<long>")
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    a, b = (_of(table.select("id", column), pairs.select(F.col(c).alias("id"))).select(
-        F.col("id").alias(c), F.col(column).alias(f"of_{c}")) for c in ("a", "b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
+    return materialize(shared.join(hubs, "key").where("id <> hub").select("id", "hub", F.col("hub").alias("group")).distinct())
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """All pairs in small buckets that may connect two parts, as spokes without a group."""
+    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "part", "near")]) for side in "ab")
+    apart = (a["key"] == b["key"]) & F.expr("id_a < id_b and part_a <> part_b and (near_a or near_b)")
+    return a.join(b, apart).select("id_a", "id_b", F.lit(None).cast("long")).distinct()
+
+
+def _in_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """``rows`` with the part that links have connected their id to so far."""
+    return rows.join(parts, F.col("id") == F.col("linked"), "left").withColumn("part", F.coalesce("part", "id")).drop("linked")
+
+
+def _compared(spokes: DataFrame, table: DataFrame) -> DataFrame:
+    """Each class ``a`` beside its hub ``b``, as ``_similar`` describes them."""
+    a, b = (table.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
+    pairs = spokes.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(
+        _similar(0), "a long, b long, similarity double, apart array<int>, n_a long, n_b long")
+
+
+def _split(spokes: DataFrame, compared: DataFrame, similarity: float) -> DataFrame:
+    """New buckets (id, part, key, near, distance) for groups whose classes are not all connected.
+
+    Let x and y be similar, and x not similar to the hub. Then x and y differ in fewer
+    shingles than x and the hub, so they share over half of the shingles in which y
+    differs from the hub. In one order for the whole group, here the rarest first, the
+    first half of those of y and the first few of x, one more than similar sets can
+    differ in, have one in common (prefix filtering). ``near`` marks the first half:
+    a bucket without such a member has nothing to compare."""
+    still = spokes.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("group")
+    rows = spokes.join(still, "group").join(compared, (F.col("id") == F.col("a")) & (F.col("hub") == F.col("b")))
+    distance = F.size("apart")
+    few = F.floor(F.col("n_a") * (1 - similarity) / similarity + 1e-9) + 1
+    # A class larger than the hub may be that much further from another one.
+    more = F.greatest(F.lit(0), F.col("n_a") - F.col("n_b")) * (1 - similarity) / (1 + similarity)
+    half = F.least(few, F.ceil((distance + more) / 2))
+    most = F.when(F.col("similarity") >= similarity, half).otherwise(few)
+    rows = rows.select("id", "part", "group", F.xxhash64("id", "group", "apart").alias("own"), distance.alias("distance"), half.alias("half"),
+                       most.alias("most"), F.explode("apart").alias("shingle"))
+    rows = rows.withColumn("key", F.xxhash64("group", "shingle")).drop("group", "shingle")
+    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Shingles that no other class has come first in the order, and need no bucket.
+    own = Window.partitionBy("own")
+    rows = rows.join(counts, "key").withColumn(
+        "place", F.col("distance") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("times", "key")))
+    return rows.where("place <= most").select("id", "part", "key", (F.col("place") <= F.col("half")).alias("near"), "distance")
 
 
 def near_links(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -260,11 +208,11 @@ def near_links(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARI
     the similar ones (a, b, similarity)."""
     named = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").where("doc_id is not null")
     table = materialize(named.mapInArrow(
-        _sketches(words), "id long, n long, digest long, bands array<long>, sketch binary, shingles binary")).where("n > 0")
+        _sketches(words), "id long, n long, digest long, bands array<long>, shingles binary")).where("n > 0")
     firsts = materialize(table.groupBy("n", "digest").agg(F.min("id").alias("class")))
     classes = table.select("id", "n", "digest").join(firsts, ["n", "digest"]).select("id", "class")
     members = table.join(firsts.select(F.col("class").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("key"))
-    links = connecting_links(members.distinct(), table, similarity)
+    links = connecting_links(members, table, similarity)
     return classes, links
 
 

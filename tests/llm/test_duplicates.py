@@ -70,6 +70,20 @@ def test_copies_of_copies_match_all_pairs(documents):
     assert not any(len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) for i, j in apart)
 
 
+def test_copies_with_edits_of_their_own_are_compared_a_few_times_each(documents, words, monkeypatch):
+    r, seed, compared = random.Random(7), words(3, 150), []
+    texts = [" ".join(seed)]
+    for _ in range(400):  # made-up edits; most copies are too far from the original, and from each other
+        copy = list(seed)
+        for _ in range(r.choice([1, 4, 5])):
+            copy[r.randrange(150)] = f"edit{r.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    pairs = near._compared
+    monkeypatch.setattr(near, "_compared", lambda spokes, table: compared.append(spokes.count()) or pairs(spokes, table))
+    near.near_duplicates(documents(texts)).collect()
+    assert 400 <= sum(compared) <= 25 * 400  # all pairs are 200 for each
+
+
 def test_shared_passages_match_all_windows(documents, words):
     passage, texts = words(1, 60), []
     for i in range(30):
