@@ -116,9 +116,10 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
         members = materialize(_split(_in_parts(spokes, parts), compared, similarity))
         buckets = members.groupBy("key").agg(
             F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("all"), F.min("part").alias("low"), F.max("part").alias("high"),
-            F.min(F.when(F.col("near"), F.struct("distance", "id")))["id"].alias("hub")).where("low < high and hub is not null")
-        # Neighbouring shingles change together, and their buckets have the same members.
-        buckets = buckets.groupBy("n", "all").agg(F.min(F.struct("key", "hub")).alias("first")).select("n", "all", "first.*")
+            F.min("times").alias("times"), F.min(F.when(F.col("near"), F.struct("distance", "id")))["id"].alias("hub")).where("low < high and hub is not null")
+        # Neighbouring shingles change together, and their buckets have the same members. The
+        # first in the order of ``_split`` stays: ``_pairs`` compares classes where they first meet.
+        buckets = buckets.groupBy("n", "all").agg(F.min(F.struct("times", "key", "hub")).alias("first")).select("n", "all", "first.key", "first.hub")
         if seen is not None:
             buckets = buckets.join(seen, ["n", "all"], "left_anti")
         buckets = materialize(buckets)
@@ -127,7 +128,7 @@ def connecting_links(members: DataFrame, table: DataFrame, similarity: float) ->
         seen = buckets.select("n", "all") if seen is None else seen.union(buckets.select("n", "all"))
         members = members.join(buckets.select("key", "hub", "n"), "key")
         large = members.where((F.col("n") > BUCKET) & (F.col("id") != F.col("hub"))).select("id", "hub", F.col("key").alias("group"))
-        spokes = materialize(large.union(_pairs(members.where(F.col("n") <= BUCKET))))
+        spokes = materialize(large.union(_pairs(members.where(F.col("n") <= BUCKET), similarity)))
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -155,10 +156,17 @@ def _spokes(shared: DataFrame) -> DataFrame:
     return materialize(shared.join(hubs, "key").where("id <> hub").select("id", "hub", F.col("hub").alias("group")).distinct())
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """All pairs in small buckets that may connect two parts, as spokes without a group."""
-    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "part", "near")]) for side in "ab")
-    apart = (a["key"] == b["key"]) & F.expr("id_a < id_b and part_a <> part_b and (near_a or near_b)")
+def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """The pairs in small buckets that may be similar and connect two parts, as spokes without a group.
+
+    Similar classes of sizes m and n differ in (m + n) * (1 - similarity) / (1 + similarity)
+    shingles at most, which tells how many of those that set them apart from their hub they
+    share. Where they first meet, that many must still be to come in the order of both."""
+    columns = ("id", "part", "near", "size", "distance", "place")
+    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    shared = (F.col("distance_a") + F.col("distance_b") - (F.col("size_a") + F.col("size_b")) * (1 - similarity) / (1 + similarity)) / 2
+    left = F.least(*[F.col(f"distance_{side}") - F.col(f"place_{side}") for side in "ab"]) + 1
+    apart = (a["key"] == b["key"]) & F.expr("id_a < id_b and part_a <> part_b and (near_a or near_b)") & (left >= shared - 1e-6)
     return a.join(b, apart).select("id_a", "id_b", F.lit(None).cast("long")).distinct()
 
 
@@ -168,7 +176,9 @@ def _in_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _compared(spokes: DataFrame, table: DataFrame) -> DataFrame:
-    """Each class ``a`` beside its hub ``b``, as ``_similar`` describes them."""
+    """Each class ``a`` beside its hub ``b``, as ``_similar`` describes them. Later rounds
+    compare few classes, and only their sets are shuffled."""
+    table = _marked(table, spokes.select("id").union(spokes.select("hub")))
     a, b = (table.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
     pairs = spokes.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(
@@ -176,14 +186,15 @@ def _compared(spokes: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _split(spokes: DataFrame, compared: DataFrame, similarity: float) -> DataFrame:
-    """New buckets (id, part, key, near, distance) for groups whose classes are not all connected.
+    """New buckets (id, part, key, near, distance, size, place, times) for groups whose classes are not all connected.
 
     Let x and y be similar, and x not similar to the hub. Then x and y differ in fewer
     shingles than x and the hub, so they share over half of the shingles in which y
     differs from the hub. In one order for the whole group, here the rarest first, the
     first half of those of y and the first few of x, one more than similar sets can
-    differ in, have one in common (prefix filtering). ``near`` marks the first half:
-    a bucket without such a member has nothing to compare."""
+    differ in, have one in common (prefix filtering). Of the one that is nearer to the hub,
+    half of those few are enough. ``near`` marks what is in both halves: a bucket without
+    such a member has nothing to compare."""
     still = spokes.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("group")
     rows = spokes.join(still, "group").join(compared, (F.col("id") == F.col("a")) & (F.col("hub") == F.col("b")))
     distance = F.size("apart")
@@ -191,16 +202,17 @@ def _split(spokes: DataFrame, compared: DataFrame, similarity: float) -> DataFra
     # A class larger than the hub may be that much further from another one.
     more = F.greatest(F.lit(0), F.col("n_a") - F.col("n_b")) * (1 - similarity) / (1 + similarity)
     half = F.least(few, F.ceil((distance + more) / 2))
+    nearer = F.floor(F.col("n_a") * (1 - similarity) / similarity / 2 + 1e-9) + 1
     most = F.when(F.col("similarity") >= similarity, half).otherwise(few)
-    rows = rows.select("id", "part", "group", F.xxhash64("id", "group", "apart").alias("own"), distance.alias("distance"), half.alias("half"),
-                       most.alias("most"), F.explode("apart").alias("shingle"))
+    rows = rows.select("id", "part", "group", F.xxhash64("id", "group", "apart").alias("own"), distance.alias("distance"), F.least(half, nearer).alias("half"),
+                       most.alias("most"), F.col("n_a").alias("size"), F.explode("apart").alias("shingle"))
     rows = rows.withColumn("key", F.xxhash64("group", "shingle")).drop("group", "shingle")
     counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     # Shingles that no other class has come first in the order, and need no bucket.
     own = Window.partitionBy("own")
     rows = rows.join(counts, "key").withColumn(
         "place", F.col("distance") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("times", "key")))
-    return rows.where("place <= most").select("id", "part", "key", (F.col("place") <= F.col("half")).alias("near"), "distance")
+    return rows.where("place <= most").select("id", "part", "key", (F.col("place") <= F.col("half")).alias("near"), "distance", "size", "place", "times")
 
 
 def near_links(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:

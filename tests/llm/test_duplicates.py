@@ -84,6 +84,23 @@ def test_copies_with_edits_of_their_own_are_compared_a_few_times_each(documents,
     assert 400 <= sum(compared) <= 25 * 400  # all pairs are 200 for each
 
 
+def test_distant_copies_without_their_original_are_hardly_compared(documents, words, monkeypatch):
+    r, seed, copies, compared = random.Random(11), words(4, 400), [], []
+    for _ in range(300):  # made-up edits; every copy is too far from every other
+        copy = list(seed)
+        for at in r.sample(range(400), r.randint(12, 20)):
+            copy[at] = f"edit{r.randrange(10**6)}"
+        copies.append(copy)
+    copies += [c[:-1] + ["end"] for c in copies[:40]]  # but 40 have a near copy of their own
+    pairs = near._compared
+    monkeypatch.setattr(near, "_compared", lambda spokes, table: compared.append(spokes.count()) or pairs(spokes, table))
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(documents([" ".join(c) for c in copies])).collect()}
+    sets = [{tuple(c[i:i + 5]) for i in range(396)} for c in copies]
+    apart = ((i, j) for i in range(340) for j in range(i) if found[i] != found[j])
+    assert not any(len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) for i, j in apart)
+    assert sum(compared[1:]) <= 5 * 340  # all pairs are 170 for each
+
+
 def test_shared_passages_match_all_windows(documents, words):
     passage, texts = words(1, 60), []
     for i in range(30):
